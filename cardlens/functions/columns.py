@@ -55,6 +55,19 @@ def safe_ratio(num: ColumnLike, den: ColumnLike) -> Column:
     )
 
 
+def pearson(x: ColumnLike, y: ColumnLike) -> Column:
+    """Pearson correlation aggregate over rows where both are non-null.
+
+    Sample covariance over the product of sample deviations; null when
+    either side is constant or fewer than two rows remain (ANSI-safe).
+    """
+    x, y = _col(x), _col(y)
+    both = x.isNotNull() & y.isNotNull()
+    xb, yb = F.when(both, x), F.when(both, y)
+    r = F.try_divide(F.covar_samp(xb, yb), F.stddev_samp(xb) * F.stddev_samp(yb))
+    return F.when(F.count(xb) >= 2, r)
+
+
 def bround6(c: ColumnLike) -> Column:
     """Round half to even to six decimals."""
     return F.bround(_col(c), 6)
