@@ -97,46 +97,51 @@ def normal_sf2(z: ColumnLike) -> Column:
     return erfc(F.abs(_col(z)) / F.lit(math.sqrt(2.0)))
 
 
-def chi2_sf(x: ColumnLike, dof: ColumnLike, max_dof: int = 12) -> Column:
+def _series(x: Column, start: int, stop: Column, step) -> Column:
+    """Sum of a running product series: t_i = t_(i-1) * step(x, i) over i = start..stop, t_(start-1) = 1.
+
+    Returns 1 + sum of the terms, or 1 when stop < start.
+    """
+    idx = F.when(stop >= start, F.sequence(F.lit(start), stop)).otherwise(F.array().cast("array<int>"))
+    init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
+
+    def merge(acc: Column, i: Column) -> Column:
+        t = acc["t"] * step(x, i)
+        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
+
+    return F.aggregate(idx, init, merge)["s"]
+
+
+def chi2_sf(x: ColumnLike, dof: ColumnLike) -> Column:
     """Upper tail of the chi-square distribution for whole degrees of freedom.
 
-    Uses the finite series for integer degrees of freedom (Abramowitz and
-    Stegun 26.4.4 and 26.4.5); degrees above ``max_dof`` give null.
+    Finite series for integer degrees of freedom (Abramowitz and Stegun
+    26.4.4 and 26.4.5), written as ``aggregate`` expressions so the size of
+    the expression does not grow with the degrees of freedom.
     """
-    x, dof = _col(x).cast("double"), _col(dof)
+    x, dof = _col(x).cast("double"), _col(dof).cast("int")
     half = x / 2.0
-    expr = None
-    for k in range(1, max_dof + 1):
-        if k % 2 == 0:
-            term, total = F.lit(1.0), F.lit(1.0)
-            for i in range(1, k // 2):
-                term = term * half / F.lit(float(i))
-                total = total + term
-            value = F.exp(-half) * total
-        else:
-            value = erfc(F.sqrt(half))
-            if k > 1:
-                term = F.sqrt(F.lit(2.0) * x / F.lit(math.pi))
-                total = term
-                for i in range(2, (k - 1) // 2 + 1):
-                    term = term * x / F.lit(float(2 * i - 1))
-                    total = total + term
-                value = value + F.exp(-half) * total
-        branch = (dof == k, value)
-        expr = F.when(*branch) if expr is None else expr.when(*branch)
-    return expr.when(dof == 0, F.lit(1.0))
+    even = F.exp(-half) * _series(x, 1, F.floor(dof / 2).cast("int") - 1, lambda v, i: (v / 2.0) / i)
+    odd_tail = F.sqrt(2.0 * x / math.pi) * F.exp(-half) * _series(
+        x, 2, F.floor((dof - 1) / 2).cast("int"), lambda v, i: v / (2 * i - 1))
+    odd = erfc(F.sqrt(half)) + F.when(dof > 1, odd_tail).otherwise(F.lit(0.0))
+    return (F.when(dof == 0, F.lit(1.0)).when(dof < 0, F.lit(None).cast("double"))
+            .when(dof % 2 == 0, even).otherwise(odd))
 
 
 def ks_pvalue(lam: ColumnLike, terms: int = 100) -> Column:
-    """Asymptotic Kolmogorov p-value 2 * sum (-1)^(j-1) exp(-2 j^2 lam^2).
+    """Asymptotic Kolmogorov p-value 2 * sum_{j=1..terms} (-1)^(j-1) exp(-2 j^2 lam^2).
 
-    Returns 1 for lam < 0.2 and clips the series to [0, 1].
+    Returns 1 for lam < 0.2 and clips the series to [0, 1].  The series is an
+    ``aggregate`` over ``sequence(1, terms)``, one compact expression.
     """
     lam = _col(lam)
-    total = F.lit(0.0)
-    for j in range(1, terms + 1):
-        sign = 1.0 if j % 2 == 1 else -1.0
-        total = total + F.lit(sign) * F.exp(F.lit(-2.0 * j * j) * lam * lam)
+
+    def term(acc: Column, j: Column) -> Column:
+        sign = F.when(j % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+        return acc + sign * F.exp(F.lit(-2.0) * j * j * lam * lam)
+
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0), term)
     clipped = F.least(F.greatest(F.lit(2.0) * total, F.lit(0.0)), F.lit(1.0))
     return F.when(lam.isNull(), F.lit(None).cast("double")).when(lam < 0.2, F.lit(1.0)).otherwise(clipped)
 
