@@ -44,13 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage.  Only in
-    local mode, when it is unset, a fresh folder is made for this session.
+    local mode, when it is unset, a folder under the machine's temporary
+    directory is used, the same for every local session so that saved models
+    are found again.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        current = tempfile.mkdtemp(prefix="cardlens-ckpt-")
+        current = os.path.join(tempfile.gettempdir(), "cardlens-local")
+        os.makedirs(current, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
