@@ -45,7 +45,7 @@ class BoostParams:
 
 CHAMPION = BoostParams()
 CHALLENGER = BoostParams(max_rounds=300, depth=4, min_rows_per_leaf=1, patience=0)
-RANKING = BoostParams(max_rounds=800)
+RANKING = BoostParams(max_rounds=800, min_rows_per_leaf=1)
 
 
 def with_label(df: DataFrame, label: str = "target") -> DataFrame:
