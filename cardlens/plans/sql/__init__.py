@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 _DIR = os.path.dirname(__file__)
-FRAGMENTS = ["scored_rows"]
+FRAGMENTS = ["scored_rows", "quantile_buckets"]
 
 
 def _read(name: str) -> str:
@@ -19,10 +19,13 @@ def _read(name: str) -> str:
 
 
 def load(name: str) -> str:
-    """The SQL of one job with shared fragments filled in."""
-    parts = {f: _read(f) for f in FRAGMENTS}
+    """The SQL of one job with shared fragments filled in (fragments may use earlier ones)."""
+    parts: dict[str, str] = {}
+    for f in FRAGMENTS:
+        parts[f] = _read(f) % parts if "%(" in _read(f) else _read(f)
     return _read(name) % parts
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and f[:-4] not in FRAGMENTS)
+    """Jobs with a reference statement (fragments that are also jobs included)."""
+    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and f[:-4] != "scored_rows")
