@@ -1,11 +1,11 @@
 """Running totals and exact order statistics over sorted data, without one-task windows.
 
-A window ordered over a whole group moves that group to one task.  The
-helpers here instead cut each group into ordered range buckets from
-approximate quantile edges, total each bucket, add the totals of the
-preceding buckets, and finish with a window partitioned by
+A window ordered over a whole group moves that group to one task.  When a
+group is larger than one task should order, the helpers cut it into ordered
+range buckets from approximate quantile edges, total each bucket, add the
+totals of the preceding buckets, and finish with a window partitioned by
 ``(group, bucket)``.  The result is exact; only the bucket boundaries are
-approximate, so a hot group is spread over ``buckets`` tasks.
+approximate, so a hot group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ def _group_cols(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
+# Largest group that one task orders by itself; larger groups are cut into range buckets of this size.
+ROWS_PER_TASK = 1_000_000
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Sequence[str],
-                   descending: bool = False, buckets: int = 32, prefix: str = "cum_",
+                   descending: bool = False, buckets: int | None = None, prefix: str = "cum_",
                    with_next: bool = False) -> DataFrame:
     """Adds ``cum_<m>``: the sum of ``m`` over the rows of the same ``by`` group
     whose ``order`` value comes before or equals this row's.
@@ -36,8 +40,23 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
     ``order`` values must be distinct within a group (aggregate ties first) and
     not null.  With ``with_next`` a ``next_<order>`` column holds the following
     value in that order (null on the last row).
+
+    Unless ``buckets`` is given, one count of the largest group decides the
+    plan: groups up to ``ROWS_PER_TASK`` rows are ordered by a window per
+    group; larger ones are cut into ceil(rows / ROWS_PER_TASK) range buckets.
     """
     df, keys = _group_cols(df, by)
+    if buckets is None:
+        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        buckets = max(1, -(-largest // ROWS_PER_TASK))
+    ordering = F.col(order).desc() if descending else F.col(order).asc()
+    if buckets <= 1:
+        w = Window.partitionBy(*keys).orderBy(ordering)
+        out = df.withColumns({f"{prefix}{m}": F.sum(m).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                              for m in measures})
+        if with_next:
+            out = out.withColumn(f"next_{order}", F.lead(order).over(w))
+        return out if by else out.drop(_ALL)
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias(_EDGES))
     below = F.size(F.filter(F.col(_EDGES), lambda e: e < F.col(order)))
@@ -53,7 +72,6 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
         *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_off_{m}") for m in measures],
         F.lead("_first").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_next_first"),
     )
-    ordering = F.col(order).desc() if descending else F.col(order).asc()
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(ordering)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = rows.join(offsets, keys + [_BUCKET]).withColumns(
@@ -82,7 +100,7 @@ def value_at_ranks(cum: DataFrame, by: Sequence[str], value: str, weight: str,
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, weight: str,
-                    probs: Sequence[float], buckets: int = 32) -> DataFrame:
+                    probs: Sequence[float], buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group, from value counts.
 
     ``counts`` has one row per group and distinct value with its row count in
