@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.session import ship_package
+
 STATS = ["n", "sa", "sb", "saa", "sbb", "sab"]
 
 
@@ -47,6 +49,7 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows counts the rows where both are non-null and not NaN; correlation is
     null with fewer than two such rows or when either side is constant.
     """
+    ship_package(df.sparkSession)
     columns = list(columns)
     clean = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns]
     values = df.select(*clean)

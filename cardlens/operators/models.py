@@ -25,6 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.session import ship_package
+
 
 @dataclass(frozen=True)
 class BoostParams:
@@ -219,6 +221,7 @@ def probability(margin: np.ndarray) -> np.ndarray:
 def score_rounds(df: DataFrame, forest: Forest, features: Sequence[str], keys: Sequence[str], rounds: int,
                  out: str = "score") -> DataFrame:
     """Adds the probability of the forest cut after ``rounds`` trees (numpy per Arrow batch)."""
+    ship_package(df.sparkSession)
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(forest)
     features = list(features)
@@ -238,6 +241,7 @@ def score_rounds(df: DataFrame, forest: Forest, features: Sequence[str], keys: S
 def round_margins(df: DataFrame, forest: Forest, features: Sequence[str], keys: Sequence[str],
                   rounds: int | None = None) -> DataFrame:
     """One row per input row and round r = 1..rounds with the margin after r trees."""
+    ship_package(df.sparkSession)
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(forest)
     features = list(features)

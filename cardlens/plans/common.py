@@ -14,13 +14,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """customer_features with exported copies removed (copies share customer_id and are identical)."""
-    return table(spark, tables_dir, "customer_features").dropDuplicates(["customer_id"])
+    """customer_features with exported copies removed.
+
+    Copies share customer_id and are identical, so ``distinct`` (grouping on
+    the columns, NaN equal to NaN) removes them without per-column buffers.
+    """
+    return table(spark, tables_dir, "customer_features").distinct()
 
 
 def distinct_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """model_scores with redelivered copies removed."""
-    return table(spark, tables_dir, "model_scores").dropDuplicates(["customer_id", "model_name", "model_version"])
+    return table(spark, tables_dir, "model_scores").distinct()
 
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,6 +176,6 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of the 33 features on distinct training rows."""
-    eng = engineered_table(spark, tables_dir).where(F.col("split") == "train").dropDuplicates(["customer_id"])
+    eng = engineered_table(spark, tables_dir).where(F.col("split") == "train").distinct()
     return pairwise_pearson(eng, FEATURES)
 

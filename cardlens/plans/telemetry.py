@@ -19,8 +19,13 @@ from cardlens.schema import CHAMPION_MODEL, FEATURES
 from cardlens.sources import requests as rq
 
 
-def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "request_log").dropDuplicates(["request_id"])
+def request_log(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The request log projected to ``cols``, one row per request_id.
+
+    Copies of a request are identical, so the projection plus ``distinct``
+    (a hash aggregate on the columns, no buffers) removes them.
+    """
+    return table(spark, tables_dir, "request_log").select("request_id", *cols).distinct()
 
 
 def _predictions(log: DataFrame) -> DataFrame:
@@ -29,14 +34,15 @@ def _predictions(log: DataFrame) -> DataFrame:
 
 def event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and errors per 5-minute window, endpoint and status."""
-    log = request_log(spark, tables_dir).withColumn("window_start", tm.window_start("ts", "5 minutes"))
+    log = request_log(spark, tables_dir, "ts", "endpoint", "status", "error_type").withColumn(
+        "window_start", tm.window_start("ts", "5 minutes"))
     return log.groupBy("window_start", "endpoint", "status").agg(
         F.count(F.lit(1)).alias("requests"), F.count("error_type").alias("errors"))
 
 
 def event_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions per second over 5-minute windows sliding by one minute, per model and version."""
-    p = _predictions(request_log(spark, tables_dir))
+    p = _predictions(request_log(spark, tables_dir, "ts", "endpoint", "status", "model_name", "model_version"))
     p = p.withColumn("window_start", tm.window_start("ts", "5 minutes", "1 minute"))
     out = p.groupBy("window_start", "model_name", "model_version").agg(F.count(F.lit(1)).alias("predictions"))
     return out.withColumn("rate", F.col("predictions") / 300.0)
@@ -54,7 +60,7 @@ def error_counts(log: DataFrame, seconds: int) -> DataFrame:
 
 def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction error rate per 5-minute window from per-second error and prediction rates."""
-    return error_counts(request_log(spark, tables_dir), 300).select("window_start", "errors", "predictions",
+    return error_counts(request_log(spark, tables_dir, "ts", "endpoint", "status", "error_type"), 300).select("window_start", "errors", "predictions",
                                                                      "error_rate")
 
 
@@ -66,7 +72,8 @@ def _latency_wide(log: DataFrame, by: list[str]) -> DataFrame:
 def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative latency bucket counts with sum and count, per hour, method and endpoint."""
     keys = ["window_start", "method", "endpoint"]
-    wide = _latency_wide(request_log(spark, tables_dir), ["method", "endpoint"])
+    wide = _latency_wide(request_log(spark, tables_dir, "ts", "method", "endpoint", "latency_seconds"),
+                         ["method", "endpoint"])
     out = tm.stack_buckets(wide, keys, tm.LATENCY_BOUNDS)
     return out.select(*keys, "le", "bucket_count", F.col("_sum").alias("latency_sum"),
                       F.col("_count").cast("long").alias("latency_count"))
@@ -74,7 +81,8 @@ def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interpolated p50, p95 and p99 latency from the bucket counts, per hour, method and endpoint."""
-    wide = _latency_wide(request_log(spark, tables_dir), ["method", "endpoint"])
+    wide = _latency_wide(request_log(spark, tables_dir, "ts", "method", "endpoint", "latency_seconds"),
+                         ["method", "endpoint"])
     return wide.select("window_start", "method", "endpoint",
                        *[tm.bucket_quantile(q, tm.LATENCY_BOUNDS).alias(n)
                          for q, n in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99"))])
@@ -82,7 +90,8 @@ def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-hour cumulative counts of served scores at 0.0, 0.1, ..., 1.0 and +Inf, with rates per second."""
-    p = _predictions(request_log(spark, tables_dir)).where(F.col("propensity_score").isNotNull())
+    p = _predictions(request_log(spark, tables_dir, "ts", "endpoint", "status", "propensity_score")).where(
+        F.col("propensity_score").isNotNull())
     p = p.withColumn("window_start", tm.window_start("ts", "1 hour"))
     wide = tm.cumulative_buckets(p, ["window_start"], "propensity_score", tm.SCORE_BOUNDS)
     out = tm.stack_buckets(wide, ["window_start"], tm.SCORE_BOUNDS)
@@ -91,7 +100,8 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean served score per hour and model version."""
-    p = _predictions(request_log(spark, tables_dir)).where(F.col("propensity_score").isNotNull())
+    p = _predictions(request_log(spark, tables_dir, "ts", "endpoint", "status", "propensity_score",
+                                 "model_version")).where(F.col("propensity_score").isNotNull())
     out = p.groupBy(tm.window_start("ts", "1 hour").alias("window_start"), "model_version").agg(
         F.count(F.lit(1)).alias("predictions"), F.sum("propensity_score").alias("_s"))
     return out.select("window_start", "model_version", "predictions", (F.col("_s") / F.col("predictions")).alias("mean_score"))
@@ -120,8 +130,9 @@ def request_feature_histograms(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.with_series_text(table(spark, tables_dir, "metric_samples")).dropDuplicates(
-        ["instance", "metric", "labels_text", "scraped_at", "value"])
+    """Metric samples with their label text; stored copies are identical and counted once."""
+    samples = tm.with_series_text(table(spark, tables_dir, "metric_samples"))
+    return samples.select("instance", "metric", "labels_text", "scraped_at", "value").distinct()
 
 
 COUNTER_SUFFIXES = ("_total", "_bucket", "_count", "_sum")
@@ -177,7 +188,7 @@ def serving_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Requests, p95 latency of /predict over all methods, error rate over the
     hour, and the last drift share and drifted count scraped in the hour.
     """
-    log = request_log(spark, tables_dir)
+    log = request_log(spark, tables_dir, "ts", "method", "endpoint", "status", "error_type", "latency_seconds")
     base = error_counts(log, 3600).select("window_start", "requests", "error_rate")
     wide = _latency_wide(log.where(F.col("endpoint") == "/predict"), [])
     p95 = wide.select("window_start", tm.bucket_quantile(0.95, tm.LATENCY_BOUNDS).alias("p95_latency"))
@@ -203,7 +214,8 @@ def attach_model_version(spark: SparkSession, tables_dir: str, model_name: str =
     """Each successful prediction stamped with the version in Production when it was served."""
     events = table(spark, tables_dir, "model_stage_events").where(
         (F.col("model_name") == model_name) & (F.col("stage") == "Production"))
-    preds = _predictions(request_log(spark, tables_dir)).select("request_id", "ts", "model_version")
+    preds = _predictions(request_log(spark, tables_dir, "ts", "endpoint", "status", "model_version")).select(
+        "request_id", "ts", "model_version")
     stamped = tm.asof_stage(events, preds)
     return stamped.select("request_id", "ts", F.col("model_version").alias("logged_version"), "serving_version",
                           (F.col("serving_version") == F.col("model_version")).alias("matches"))

@@ -70,3 +70,29 @@ def workspace(spark: SparkSession, *parts: str) -> str:
         root = os.path.join(checkpoint_dir(spark), "cardlens")
         spark.conf.set(WORKSPACE_CONF, root)
     return os.path.join(root, *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``cardlens`` importable in Python workers (executors) for Arrow-batch tasks.
+
+    The package is zipped once per Spark application and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cardlens-pyfiles-"), "cardlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
