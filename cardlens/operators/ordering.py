@@ -136,3 +136,30 @@ def quantile_array(quantiles: DataFrame, by: Sequence[str], name: str = "edges")
 def count_below(edges: Column, value: Column) -> Column:
     """Number of array elements strictly below ``value``."""
     return F.size(F.filter(edges, lambda e: e < value))
+
+
+def positions(df: DataFrame, by: Sequence[str], primary: str, secondary: str, descending: bool = True,
+              secondary_descending: bool | None = None, out: str = "position",
+              keep: Column | None = None) -> DataFrame:
+    """Row number within each ``by`` group ordered by ``primary`` then ``secondary``.
+
+    ``descending`` orders the primary key; ``secondary_descending`` (default:
+    the same) orders the tie-break key.
+
+    position = rows ranked before this row's primary value + rank of its
+    secondary value among rows with the same primary value.  Both parts come
+    from running totals, so neither a large group nor a heavily tied primary
+    value is ordered by one task.  ``keep`` (a condition on ``_before``, the
+    rows ranked before the primary value) drops primary values early, e.g.
+    those past a top-k cut.  ``secondary`` must be unique within a group.
+    """
+    by = list(by)
+    counts = df.groupBy(*by, primary).agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, by, primary, ["_c"], descending=descending)
+    cum = cum.withColumn("_before", F.col("cum__c") - F.col("_c"))
+    if keep is not None:
+        cum = cum.where(keep)
+    rows = df.join(cum.select(*by, primary, "_before"), by + [primary]).withColumn("_one", F.lit(1))
+    second_desc = descending if secondary_descending is None else secondary_descending
+    inner = running_totals(rows, by + [primary], secondary, ["_one"], descending=second_desc, prefix="_in_")
+    return inner.withColumn(out, (F.col("_before") + F.col("_in__one")).cast("long")).drop("_before", "_one", "_in__one")

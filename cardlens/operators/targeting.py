@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions import gender_label, positive
 from cardlens.functions.columns import finite_or_null
-from cardlens.operators.ordering import running_totals
+from cardlens.operators.ordering import positions
 
 
 def top_fraction(rows: DataFrame, by: Sequence[str], score: str, key: str, rate: float = 0.10) -> DataFrame:
@@ -22,16 +22,12 @@ def top_fraction(rows: DataFrame, by: Sequence[str], score: str, key: str, rate:
     """
     by = list(by)
     rows = rows.where(F.col(score).isNotNull())
-    counts = rows.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_c")).persist()
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    cum = running_totals(counts, by, score, ["_c"], descending=True).join(sizes, by)
-    cum = cum.withColumn("_m", F.floor(F.col("_n").cast("double") * F.lit(float(rate))).cast("long"))
-    reach = cum.where(F.col("cum__c") - F.col("_c") < F.col("_m")).select(
-        *by, score, (F.col("cum__c") - F.col("_c")).alias("_above"), "_m")
-    cand = rows.join(reach, by + [score]).withColumn("_one", F.lit(1))
-    inner = running_totals(cand, by + [score], key, ["_one"], prefix="_in_")
-    ranked = inner.withColumn("rank", (F.col("_above") + F.col("_in__one")).cast("long"))
-    return ranked.where(F.col("rank") <= F.col("_m")).drop("_above", "_m", "_one", "_in__one")
+    sizes = rows.groupBy(*by).agg(F.floor(F.count(F.lit(1)).cast("double") * F.lit(float(rate))).cast("long")
+                                  .alias("_m"))
+    with_m = rows.join(sizes, by)
+    ranked = positions(with_m, by + ["_m"], score, key, descending=True, secondary_descending=False, out="rank",
+                       keep=F.col("_before") < F.col("_m"))
+    return ranked.where(F.col("rank") <= F.col("_m")).drop("_m")
 
 
 def score_summary(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:

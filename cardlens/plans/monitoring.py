@@ -36,7 +36,7 @@ def deduplicated_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_captures(spark: SparkSession, tables_dir: str, n: int | None = WINDOW) -> DataFrame:
     """The n most recent captures in arrival order, with position 1 for the newest."""
     rows = cp.newest(deduplicated_captures(spark, tables_dir), n)
-    return cp.with_position(rows).select("position", *cp.CAPTURE_COLUMNS)
+    return cp.with_position(rows, bounded=bool(n)).select("position", *cp.CAPTURE_COLUMNS)
 
 
 def capture_log(spark: SparkSession, tables_dir: str, retention: int = RETENTION) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.operators.ordering import positions
 from cardlens.schema import FEATURES
 
 # Client time text accepted as an event time: date, 'T' or space, time, up to six
@@ -47,7 +48,14 @@ def newest(flat: DataFrame, n: int | None) -> DataFrame:
     return flat.orderBy(*order).limit(n) if n else flat
 
 
-def with_position(rows: DataFrame) -> DataFrame:
-    """position = 1 for the newest row.  Used on retained windows, whose size is bounded."""
+def with_position(rows: DataFrame, bounded: bool = True) -> DataFrame:
+    """position = 1 for the newest row, ties by higher capture_id.
+
+    A retained window (``bounded``, at most n rows) is numbered by one window;
+    an unbounded log is numbered with distributed running totals.
+    """
+    if not bounded:
+        timed = rows.withColumn("_us", F.unix_micros("received_at"))
+        return positions(timed, [], "_us", "capture_id").drop("_us")
     w = Window.orderBy(F.col("received_at").desc(), F.col("capture_id").desc())
     return rows.withColumn("position", F.row_number().over(w).cast("long"))

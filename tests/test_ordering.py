@@ -36,3 +36,16 @@ def test_exact_quantiles_match_numpy(spark):
         for i, p in enumerate(probs):
             q = got[(got.g == g) & (got.q_index == i)]["quantile"].iloc[0]
             assert abs(q - np.quantile(values, p)) < 1e-9
+
+
+def test_positions_split_ties_by_second_key(spark):
+    from cardlens.operators.ordering import positions
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"g": rng.integers(0, 2, 300), "s": rng.integers(0, 5, 300).astype(float),
+                        "k": rng.permutation(300)})
+    got = positions(spark.createDataFrame(pdf).repartition(5), ["g"], "s", "k", descending=True,
+                    secondary_descending=False).toPandas()
+    exp = pdf.sort_values(["g", "s", "k"], ascending=[True, False, True]).copy()
+    exp["position"] = exp.groupby("g").cumcount() + 1
+    m = exp.merge(got, on=["g", "s", "k"], suffixes=("", "_got"))
+    assert len(m) == 300 and (m["position"] == m["position_got"]).all()
