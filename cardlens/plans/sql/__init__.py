@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 _DIR = os.path.dirname(__file__)
-FRAGMENTS = ["scored_rows", "quantile_buckets"]
+FRAGMENTS = ["scored_rows", "quantile_buckets", "roc_auc", "ks_statistic", "lift_at_k", "evaluate_models",
+             "decile_table"]
 
 
 def _read(name: str) -> str:

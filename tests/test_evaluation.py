@@ -26,6 +26,11 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv) for name in dir
     ("error_rate", ["window_start"]), ("windowed_mean_score", ["window_start", "model_version"]),
     ("decide_scores", ["request_id"]), ("serving_version", ["model_name", "version"]),
     ("attach_scores", ["customer_id"]), ("latency_histogram", ["window_start", "method", "endpoint", "le"]),
+    ("gender_labels", ["customer_id"]), ("ks_curve", G + ["score"]), ("roc_curve", G + ["threshold"]),
+    ("evaluate_models", G), ("quality_gate", G), ("lift_gain_curve", G + ["position"]),
+    ("score_distribution", ["window_start", "le"]), ("event_rate", ["window_start", "model_name", "model_version"]),
+    ("latest_gauges", ["instance", "metric", "labels_text"]),
+    ("counter_rate", ["instance", "metric", "labels_text", "window_start"]),
 ])
 def test_matches_reference_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
