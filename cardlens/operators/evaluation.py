@@ -21,6 +21,21 @@ SCORE = "propensity_score"
 LABEL = "target"
 
 
+_ONE = "_one_group"
+
+
+def _keyed(scored: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    """A constant group column when no grouping is asked for."""
+    by = list(by)
+    if by:
+        return scored, by, False
+    return scored.withColumn(_ONE, F.lit(0)), [_ONE], True
+
+
+def _unkeyed(df: DataFrame, added: bool) -> DataFrame:
+    return df.drop(_ONE) if added else df
+
+
 def score_counts(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """Rows, positives and negatives per group and distinct score (null scores and labels left out).
 
@@ -57,8 +72,9 @@ def auc_from_cumulative(cum: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
+    scored, by, _added = _keyed(scored, by)
     counts = score_counts(scored, by, score, label)
-    return auc_from_cumulative(descending_cumulative(counts, by, score), by)
+    return _unkeyed(auc_from_cumulative(descending_cumulative(counts, by, score), by), _added)
 
 
 def _shares(cum: DataFrame) -> DataFrame:
@@ -79,27 +95,30 @@ def ks_from_cumulative(cum: DataFrame, by: Sequence[str], score: str = SCORE) ->
 
 
 def ks_statistic(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
+    scored, by, _added = _keyed(scored, by)
     counts = score_counts(scored, by, score, label)
-    return ks_from_cumulative(descending_cumulative(counts, by, score), by, score)
+    return _unkeyed(ks_from_cumulative(descending_cumulative(counts, by, score), by, score), _added)
 
 
 def ks_curve(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
+    scored, by, _added = _keyed(scored, by)
     cum = descending_cumulative(score_counts(scored, by, score, label), by, score)
     out = _shares(cum.where(_both_classes()))
-    return out.select(*by, F.col(score).alias("score"), F.col("cum_rows").alias("position"),
+    return _unkeyed(out.select(*by, F.col(score).alias("score"), F.col("cum_rows").alias("position"),
                       "cum_pos_share", "cum_neg_share",
-                      (F.col("cum_pos_share") - F.col("cum_neg_share")).alias("gap"))
+                      (F.col("cum_pos_share") - F.col("cum_neg_share")).alias("gap")), _added)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """One point per distinct score threshold plus the (0, 0) start with a null threshold."""
+    scored, by, _added = _keyed(scored, by)
     cum = descending_cumulative(score_counts(scored, by, score, label), by, score).where(_both_classes())
     points = cum.select(*by, F.col(score).alias("threshold"),
                         (F.col("cum_neg") / F.col("tot_neg")).alias("fpr"),
                         (F.col("cum_pos") / F.col("tot_pos")).alias("tpr"))
     starts = cum.select(*by).distinct().select(
         *by, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return points.unionByName(starts)
+    return _unkeyed(points.unionByName(starts), _added)
 
 
 def lift_from_cumulative(scored: DataFrame, cum: DataFrame, by: Sequence[str], k: float = 0.10,
@@ -138,8 +157,9 @@ def lift_from_cumulative(scored: DataFrame, cum: DataFrame, by: Sequence[str], k
 
 def lift_at_k(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,
               label: str = LABEL, key: str = "customer_id") -> DataFrame:
+    scored, by, _added = _keyed(scored, by)
     cum = descending_cumulative(score_counts(scored, by, score, label), by, score)
-    return lift_from_cumulative(scored, cum, by, k, score, label, key)
+    return _unkeyed(lift_from_cumulative(scored, cum, by, k, score, label, key), _added)
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,
@@ -148,14 +168,15 @@ def evaluate(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str =
 
     The three metrics share one set of score counts and one descending ordering.
     """
+    scored, by, _added = _keyed(scored, by)
     by = list(by)
     cum = descending_cumulative(score_counts(scored, by, score, label), by, score)
     auc = auc_from_cumulative(cum, by)
     ks = ks_from_cumulative(cum, by, score)
     lift = lift_from_cumulative(scored, cum, by, k, score, label, key)
     out = auc.join(ks, by, "left").join(lift.select(*by, "lift"), by, "left")
-    return out.select(*by, "rows", "positives", bround6("auc").alias("auc"), bround6("ks").alias("ks"),
-                      bround6("lift").alias(f"lift_at_{int(round(k * 100))}"))
+    return _unkeyed(out.select(*by, "rows", "positives", bround6("auc").alias("auc"), bround6("ks").alias("ks"),
+                      bround6("lift").alias(f"lift_at_{int(round(k * 100))}")), _added)
 
 
 DECILE_PROBS = [j / 10 for j in range(11)]
@@ -181,7 +202,8 @@ def assign_buckets(rows: DataFrame, edges: DataFrame, by: Sequence[str], value:
 
 
 def quantile_buckets(scored: DataFrame, by: Sequence[str], score: str = SCORE) -> DataFrame:
-    return assign_buckets(scored, quantile_edges(scored, by, score), by, score)
+    scored, by, _added = _keyed(scored, by)
+    return _unkeyed(assign_buckets(scored, quantile_edges(scored, by, score), by, score), _added)
 
 
 def decile_table(bucketed: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -226,6 +248,7 @@ def score_density(scored: DataFrame, by: Sequence[str], points: int = 200, score
     min - 3h to max + 3h.  Scores are first counted per distinct value, so the
     kernel sum costs distinct values times grid points.
     """
+    scored, by, _added = _keyed(scored, by)
     by = list(by)
     keys = by + [label]
     rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -243,15 +266,16 @@ def score_density(scored: DataFrame, by: Sequence[str], points: int = 200, score
     kernel = F.col("_c") * F.exp(-F.pow(F.col("point") - F.col(score), 2) / (2 * F.col("_h") * F.col("_h")))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     dens = grid.groupBy(*keys, "point_index", "point", "_n", "_h").agg(F.sum(kernel).alias("_k"))
-    return dens.select(*by, F.col(label).cast("long").alias(label), F.col("point_index").cast("long"),
-                       "point", (F.col("_k") / norm).alias("density"))
+    return _unkeyed(dens.select(*by, F.col(label).cast("long").alias(label), F.col("point_index").cast("long"),
+                       "point", (F.col("_k") / norm).alias("density")), _added)
 
 
 def approx_quantile_edges(scored: DataFrame, by: Sequence[str], score: str = SCORE, q: int = 10,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate j/q quantiles (j = 1..q-1) per group, rank error about n / accuracy."""
+    scored, by, _added = _keyed(scored, by)
     probs = [j / q for j in range(1, q)]
     edges = (scored.where(F.col(score).isNotNull()).groupBy(*by)
              .agg(F.percentile_approx(score, probs, accuracy).alias("_e")))
-    return edges.select(*by, F.posexplode("_e").alias("_pos", "edge")).select(
-        *by, (F.col("_pos") + 1).cast("long").alias("j"), "edge")
+    return _unkeyed(edges.select(*by, F.posexplode("_e").alias("_pos", "edge")).select(
+        *by, (F.col("_pos") + 1).cast("long").alias("j"), "edge"), _added)
