@@ -292,3 +292,11 @@ def retrain_decision(spark: SparkSession, tables_dir: str, threshold: float = 0.
     retrain, reason = retrain_decision_from(row, threshold, force, dry_run)
     return spark.createDataFrame([(row["drift_share"], row["drift_detected"], retrain, reason)],
                                  "drift_share double, drift_detected boolean, retrain boolean, reason string")
+
+
+def drift_history(spark: SparkSession, analysis_id: str | None = None) -> DataFrame:
+    """Stored drift analyses, newest first, or the one with ``analysis_id``."""
+    hist = spark.read.parquet(workspace(spark, "drift", "history"))
+    if analysis_id is not None:
+        hist = hist.where(F.col("analysis_id") == analysis_id)
+    return hist.orderBy(F.col("analysed_at").desc())

@@ -59,3 +59,26 @@ def with_position(rows: DataFrame, bounded: bool = True) -> DataFrame:
         return positions(timed, [], "_us", "capture_id").drop("_us")
     w = Window.orderBy(F.col("received_at").desc(), F.col("capture_id").desc())
     return rows.withColumn("position", F.row_number().over(w).cast("long"))
+
+
+def append_captures(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Appends records whose columns may differ from the log's; absent columns become null."""
+    return log.unionByName(batch, allowMissingColumns=True)
+
+
+def apply_retention(df: DataFrame, ts: str, max_rows: int | None = None, max_age: str | None = None,
+                    key: str | None = None) -> DataFrame:
+    """Keeps the newest ``max_rows`` rows by ``ts`` (ties by higher ``key``) and/or the rows within
+    ``max_age`` (an interval such as '30 days') of the newest timestamp.  A row limit of 0 keeps none."""
+    out = df
+    if max_age:
+        newest = df.agg(F.max(F.unix_micros(ts))).first()[0]
+        if newest is not None:
+            cutoff = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {max_age}")
+            out = out.where(F.col(ts) >= cutoff)
+    if max_rows is not None:
+        if max_rows == 0:
+            return out.limit(0)
+        order = [F.col(ts).desc()] + ([F.col(key).desc()] if key else [])
+        out = out.orderBy(*order).limit(max_rows)
+    return out

@@ -75,6 +75,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return to_timestamps(reader.parquet(table_path(tables_dir, name)))
 
 
+def read_csv(spark: SparkSession, path: str, name: str | None = None, nan_to_null: bool = True) -> DataFrame:
+    """Scan a CSV with a header: declared schema for a known table, else inferred types.
+
+    With ``nan_to_null`` a NaN in any double column becomes null.
+    """
+    use_utc(spark)
+    reader = spark.read.option("header", "true")
+    reader = reader.schema(schema_of(name)) if name in SCHEMAS else reader.option("inferSchema", "true")
+    df = to_timestamps(reader.csv(path))
+    if nan_to_null:
+        doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
+        df = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in doubles}) if doubles else df
+    return df
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a folder of parquet files of one table as a stream, in file order."""
     use_utc(spark)

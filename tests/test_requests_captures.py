@@ -58,3 +58,22 @@ def test_first_delivery_and_newest(spark):
     newest = cp.with_position(cp.newest(first, 2)).orderBy("position").collect()
     assert [r.capture_id for r in newest] == [3, 2]
     assert F is not None
+
+
+def test_append_with_missing_columns_and_retention(spark):
+    t = dt.datetime(2026, 6, 1)
+    log = spark.createDataFrame([(1, t, 0.5)], "capture_id bigint, received_at timestamp, prediction double")
+    batch = spark.createDataFrame([(2, t + dt.timedelta(days=40))], "capture_id bigint, received_at timestamp")
+    both = cp.append_captures(log, batch)
+    assert both.count() == 2 and both.where("capture_id = 2").first().prediction is None
+    assert cp.apply_retention(both, "received_at", max_age="30 days").count() == 1
+    assert cp.apply_retention(both, "received_at", max_rows=0).count() == 0
+    assert cp.apply_retention(both, "received_at", max_rows=1, key="capture_id").first().capture_id == 2
+
+
+def test_csv_reader_turns_nan_into_null(spark, tmp_path):
+    from cardlens.sources.tables import read_csv
+    path = tmp_path / "t.csv"
+    path.write_text("a,b\n1,NaN\n2,3.5\n")
+    rows = read_csv(spark, str(path)).orderBy("a").collect()
+    assert rows[0].b is None and rows[1].b == 3.5
