@@ -19,6 +19,7 @@ from cardlens.functions import chi2_sf, finite, ks_pvalue, normal_sf2
 from cardlens.functions.columns import missing
 from cardlens.operators.ordering import running_totals
 from cardlens.schema import DRIFT_EXCLUDED
+from cardlens.session import materialize
 
 FEATURE = "feature"
 P_VALUE_THRESHOLD = 0.05
@@ -170,8 +171,8 @@ def category_tests(counts: DataFrame, stats: DataFrame, by: Sequence[str] = (),
 def all_tests(baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Every test's result per group and feature (category tests null where they do not apply)."""
     by = list(by)
-    counts = value_counts(baseline, current, features, by).persist()
-    stats = feature_stats(counts, baseline, current, features, by).persist()
+    counts = materialize(value_counts(baseline, current, features, by))
+    stats = materialize(feature_stats(counts, baseline, current, features, by))
     kw = ks_and_wasserstein(counts, stats, by)
     cat = category_tests(counts, stats, by)
     return kw.join(cat.drop("k"), by + [FEATURE], "left")

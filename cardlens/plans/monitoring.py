@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import drift as dr
 from cardlens.plans.common import distinct_features, table
 from cardlens.schema import BASE_FEATURES, CHAMPION_MODEL
-from cardlens.session import workspace
+from cardlens.session import materialize, workspace
 from cardlens.sources import captures as cp
 from cardlens.sources.sinks import write_table
 
@@ -52,7 +52,8 @@ def baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cp.newest(deduplicated_captures(spark, tables_dir), WINDOW).persist()
+    """The newest 500 captures, written to the checkpoint folder (a bounded table reused by every test)."""
+    return materialize(cp.newest(deduplicated_captures(spark, tables_dir), WINDOW))
 
 
 def _features(b: DataFrame, c: DataFrame) -> list[str]:

@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "cardlens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -96,3 +97,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write a small, reused intermediate to the shared checkpoint folder and continue from it.
+
+    The returned DataFrame starts from the written data, so plans built on it
+    stay short (cheap to analyse) and a lost executor does not recompute the
+    lineage behind it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
