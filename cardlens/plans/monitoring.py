@@ -301,3 +301,12 @@ def drift_history(spark: SparkSession, analysis_id: str | None = None) -> DataFr
     if analysis_id is not None:
         hist = hist.where(F.col("analysis_id") == analysis_id)
     return hist.orderBy(F.col("analysed_at").desc())
+
+
+def capture_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures received per hour and model version after redeliveries are removed (the drift store's intake)."""
+    caps = deduplicated_captures(spark, tables_dir)
+    out = caps.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "model_version").agg(
+        F.count(F.lit(1)).alias("captures"), F.count("propensity_score").alias("scored_captures"),
+        F.avg("propensity_score").alias("mean_score"))
+    return out

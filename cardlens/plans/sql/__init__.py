@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``NAME.sql`` describes the result of the job of the same name over the
 stored tables, registered as views under their table names.  Fragments
@@ -28,5 +28,5 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Jobs with a reference statement (fragments that are also jobs included)."""
+    """Jobs with an expected-result statement (fragments that are also jobs included)."""
     return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and f[:-4] != "scored_rows")

@@ -128,3 +128,22 @@ def attach_scores(spark: SparkSession, tables_dir: str, model_name: str = CHAMPI
               .where((F.col("model_name") == model_name) & (F.col("model_version") == model_version))
               .select("customer_id", "propensity_score", "scored_at").distinct())
     return master.join(scores, "customer_id", "left").select(*master.columns, "propensity_score", "scored_at")
+
+
+def segment_uptake(spark: SparkSession, tables_dir: str, model_name: str = CHAMPION_MODEL,
+                   model_version: str = "4") -> DataFrame:
+    """Card uptake and scores by customer segment: customers, labelled customers, uptake rate, mean score.
+
+    Grouping by segment is an aggregation with map-side partial counts, so a
+    segment or branch holding most customers does not load one task.
+    """
+    master = table(spark, tables_dir, "customer_master").select("customer_id", "segment")
+    labels = table(spark, tables_dir, "customer_features").select("customer_id", "target").distinct()
+    scores = (table(spark, tables_dir, "model_scores")
+              .where((F.col("model_name") == model_name) & (F.col("model_version") == model_version))
+              .select("customer_id", "propensity_score").distinct())
+    rows = master.join(labels, "customer_id", "left").join(scores, "customer_id", "left")
+    return rows.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("target").alias("labelled"),
+        F.avg("target").alias("uptake_rate"), F.avg("propensity_score").alias("mean_score"),
+        F.count("propensity_score").alias("scored"))

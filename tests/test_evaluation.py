@@ -1,4 +1,4 @@
-"""Score evaluation against reference SQL at sf0.01 and brute force on small built rows."""
+"""Score evaluation against expected-result SQL at sf0.01 and brute force on small built rows."""
 
 import itertools
 
@@ -8,6 +8,7 @@ import pytest
 from cardlens.operators import evaluation as ev
 from cardlens.plans import evaluation as pe
 from cardlens.plans import features as fe
+from cardlens.plans import monitoring as mo
 from cardlens.plans import serving as sv
 from cardlens.plans import targeting as tg
 from cardlens.plans import telemetry as tl
@@ -15,7 +16,7 @@ from cardlens.plans.sql import load
 from helpers import assert_frames_equal
 
 G = ["model_name", "model_version", "split"]
-JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv) for name in dir(mod) if not name.startswith("_")}
+JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo) for name in dir(mod) if not name.startswith("_")}
 
 
 @pytest.mark.parametrize("name,keys", [
@@ -31,8 +32,9 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv) for name in dir
     ("score_distribution", ["window_start", "le"]), ("event_rate", ["window_start", "model_name", "model_version"]),
     ("latest_gauges", ["instance", "metric", "labels_text"]),
     ("counter_rate", ["instance", "metric", "labels_text", "window_start"]),
+    ("segment_uptake", ["segment"]), ("capture_volume", ["window_start", "model_version"]),
 ])
-def test_matches_reference_sql(spark, duck, sf001, name, keys):
+def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
     actual = JOBS[name](spark, sf001).toPandas()
     assert_frames_equal(expected[list(actual.columns)], actual, keys)

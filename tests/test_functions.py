@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import chi2_sf, gender_label, ks_pvalue, normal_sf2, positive, safe_ratio
 
 
-def _chi2_reference(x, k):
+def _chi2_exact(x, k):
     if k == 0:
         return 1.0
     if k % 2 == 0:
@@ -24,7 +24,7 @@ def test_statistical_tails(spark):
     df = spark.createDataFrame(rows, "x double, k int").select(
         "x", "k", chi2_sf("x", "k").alias("chi"), normal_sf2("x").alias("z"), ks_pvalue(F.col("x") / 8).alias("ks"))
     for r in df.collect():
-        assert abs(r.chi - _chi2_reference(r.x, r.k)) < 1e-6
+        assert abs(r.chi - _chi2_exact(r.x, r.k)) < 1e-6
         assert abs(r.z - math.erfc(r.x / math.sqrt(2))) < 1e-7
         lam = r.x / 8
         expected = 1.0 if lam < 0.2 else min(1.0, max(0.0, 2 * sum(
