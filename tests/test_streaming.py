@@ -69,3 +69,18 @@ def test_capture_ingest_stream_equals_batch_and_replay_is_idempotent(spark, sf00
     flat = cp.first_deliveries(cp.flatten_captures(read_table(spark, sf001, "prediction_captures")))
     expected = cp.newest(flat, 300).select("capture_id", "received_at").toPandas()
     assert_frames_equal(expected, got, ["capture_id"])
+
+
+def test_stream_drift_equals_batch_windows(spark, sf001):
+    from cardlens.operators import drift as dr
+    from cardlens.plans import monitoring
+    from cardlens.streaming import drift as stream_drift
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    _split_copy(spark, sf001, "prediction_captures", "received_at", 3, src)
+    history = stream_drift.run(spark, sf001, source=src, max_files=1)
+    got = latest_per_key(spark.read.parquet(history), ["window_start"]).select(
+        "window_start", "drift_share", "drifted_count", "current_rows").toPandas()
+    per = monitoring.timeline_tests(spark, sf001)
+    expected = dr.dataset_summary(per, ["window_start"]).select(
+        "window_start", "drift_share", "drifted_count", "current_rows").toPandas()
+    assert_frames_equal(expected, got, ["window_start"])
