@@ -96,6 +96,27 @@ def distinct_counts(df: DataFrame, columns: Sequence[str], clean_nan: bool = Tru
         "column", F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"))
 
 
+def missing_report(df: DataFrame, columns: Sequence[str], max_rate: float = 0.10) -> DataFrame:
+    """'no_missing' and 'missing_rate' rows per column (null or NaN), from one unpivot and a grouped count.
+
+    An empty table gives a null observed value and a failed check.
+    """
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), missing(c).alias("m"))
+                                         for c in columns])).alias("_x")).select("_x.*")
+    stats = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("m").cast("long")).alias("k"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    out = names.join(stats, "column", "left")
+    k = F.coalesce(F.col("k"), F.lit(0)).cast("long")
+    rate = F.when(F.col("n") > 0, F.col("k") / F.col("n"))
+    rows = F.array(
+        F.struct(F.lit("no_missing").alias("check"), rate.alias("observed"), k.alias("violations"),
+                 F.coalesce((k == 0) & (F.col("n") > 0), F.lit(False)).alias("passed")),
+        F.struct(F.lit("missing_rate").alias("check"), rate.alias("observed"), k.alias("violations"),
+                 F.coalesce(rate <= max_rate, F.lit(False)).alias("passed")))
+    return out.select("column", F.explode(rows).alias("_r")).select(
+        "_r.check", "column", F.col("_r.observed").cast("double").alias("observed"), "_r.violations", "_r.passed")
+
+
 def domain_report(df: DataFrame, columns: Sequence[str], nulls_violate: Sequence[str]) -> DataFrame:
     """Values outside {0, 1}; for columns in ``nulls_violate`` nulls (and NaN) count too.
 
@@ -175,6 +196,46 @@ def skew_rules(columns: Sequence[str], limit: float = 1000.0) -> list[Rule]:
     return rules
 
 
+def _long(df: DataFrame, columns: Sequence[str], extra: dict | None = None) -> DataFrame:
+    """(column, value[, extras]) with NaN as null: one row per input row and column."""
+    extra = extra or {}
+    items = [F.struct(F.lit(c).alias("column"), clean(c).alias("value"), *[v.alias(k) for k, v in extra.items()])
+             for c in columns]
+    return df.select(F.explode(F.array(*items)).alias("_x")).select("_x.*")
+
+
+def _stack_report(stats: DataFrame, check: str, columns: Sequence[str], observed, violations) -> DataFrame:
+    names = stats.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    out = names.join(stats, "column", "left")
+    v = violations.cast("long")
+    return out.select(F.lit(check).alias("check"), "column", observed.cast("double").alias("observed"),
+                      v.alias("violations"), F.coalesce(v == 0, F.lit(False)).alias("passed"))
+
+
+def skew_report(df: DataFrame, columns: Sequence[str], limit: float = 1000.0) -> DataFrame:
+    """Bias-adjusted skewness per column from one unpivot and a small grouped aggregate.
+
+    The same statistics as ``skew_rules``; grouping by column keeps the
+    generated code small however many columns are checked.
+    """
+    long = _long(df, columns).where(finite("value"))
+    stats = long.groupBy("column").agg(F.count("value").cast("double").alias("n"), F.skewness("value").alias("g1"),
+                                       F.var_pop("value").alias("m2"))
+    n = F.col("n")
+    g = (F.when(n.isNull() | (n < 3), F.lit(None).cast("double")).when(F.col("m2") == 0, F.lit(0.0))
+         .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
+    stats = stats.withColumn("g", g)
+    return _stack_report(stats, "skew", columns, F.col("g"), F.when(F.abs(F.col("g")) >= limit, 1).otherwise(0))
+
+
+def label_correlation_report(df: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Pearson correlation of each column with the label from one unpivot and a grouped aggregate."""
+    long = _long(df, columns, {"y": clean(label)})
+    stats = long.groupBy("column").agg(pearson(F.col("value"), F.col("y")).alias("r"))
+    return _stack_report(stats, "label_correlation", columns, F.col("r"),
+                         F.when(F.col("r") > -1, 0).otherwise(1))
+
+
 def label_correlation_rules(columns: Sequence[str], label: str = LABEL) -> list[Rule]:
     rules = []
     for c in columns:
@@ -288,10 +349,9 @@ def suite(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL)
     engineered table is persisted because every part reads it.
     """
     df = df.persist()
-    fused = (missing_rules(list(features) + [label]) + range_rules() + predicate_rules()
-             + class_balance_rule(label) + all_zero_rules(INTERACTION_FEATURES)
-             + skew_rules(NON_BINARY_FEATURES) + label_correlation_rules(features, label))
-    parts = [schema_report(df, features, label), report(df, fused),
+    fused = range_rules() + predicate_rules() + class_balance_rule(label) + all_zero_rules(INTERACTION_FEATURES)
+    parts = [schema_report(df, features, label), missing_report(df, list(features) + [label]), report(df, fused),
+             skew_report(df, NON_BINARY_FEATURES), label_correlation_report(df, features, label),
              domain_report(df, BINARY_FEATURES + [label], FLAG_FEATURES + [label]),
              constant_report(df, NON_BINARY_FEATURES),
              duplicates_report(df, list(features) + [label]), split_consistency_report(df, label)]

@@ -28,7 +28,7 @@ def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing (null or NaN) counts per feature and label against the zero and 10% limits."""
-    return dq.report(engineered_table(spark, tables_dir), dq.missing_rules(FEATURES + [LABEL]))
+    return dq.missing_report(engineered_table(spark, tables_dir), FEATURES + [LABEL])
 
 
 def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,12 +63,12 @@ def check_degenerate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute bias-adjusted skewness of each non-binary feature under 1000."""
-    return dq.report(engineered_table(spark, tables_dir), dq.skew_rules(NON_BINARY_FEATURES))
+    return dq.skew_report(engineered_table(spark, tables_dir), NON_BINARY_FEATURES)
 
 
 def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of each feature with the label, which must exceed -1."""
-    return dq.report(engineered_table(spark, tables_dir), dq.label_correlation_rules(FEATURES))
+    return dq.label_correlation_report(engineered_table(spark, tables_dir), FEATURES)
 
 
 def conditional_target_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

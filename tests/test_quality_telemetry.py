@@ -46,3 +46,28 @@ def test_bucket_quantile_and_bands(spark):
     b = spark.createDataFrame([(None,), (0.5,), (1.0,), (0.2,)], "m double").select(
         tm.band(F.col("m"), 0.5, 1.0).alias("b"))
     assert [x.b for x in b.collect()] == [None, "yellow", "red", "green"]
+
+
+def test_long_form_reports_equal_wide_rules(spark, sf001):
+    from cardlens.plans.features import engineered_table
+    from cardlens.schema import FEATURES, LABEL, NON_BINARY_FEATURES
+    eng = engineered_table(spark, sf001).persist()
+    pairs = [(dq.missing_report(eng, FEATURES + [LABEL]), dq.report(eng, dq.missing_rules(FEATURES + [LABEL]))),
+             (dq.skew_report(eng, NON_BINARY_FEATURES), dq.report(eng, dq.skew_rules(NON_BINARY_FEATURES))),
+             (dq.label_correlation_report(eng, FEATURES), dq.report(eng, dq.label_correlation_rules(FEATURES)))]
+    for long, wide in pairs:
+        a = {(r.check, r.column): r for r in long.collect()}
+        b = {(r.check, r.column): r for r in wide.collect()}
+        assert a.keys() == b.keys()
+        for key, r in a.items():
+            q = b[key]
+            assert r.violations == q.violations and r.passed == q.passed
+            assert (r.observed is None) == (q.observed is None)
+            assert r.observed is None or abs(r.observed - q.observed) <= 1e-9 * max(1.0, abs(q.observed))
+
+
+def test_missing_report_on_empty_table(spark):
+    empty = spark.createDataFrame([], "a double")
+    rows = {r.check: r for r in dq.missing_report(empty, ["a"]).collect()}
+    assert rows["no_missing"].observed is None and not rows["no_missing"].passed
+    assert not rows["missing_rate"].passed and rows["missing_rate"].violations == 0
