@@ -261,6 +261,35 @@ def round_margins(df: DataFrame, forest: Forest, features: Sequence[str], keys:
     return df.select(*keys, *features).mapInPandas(run, schema)
 
 
+def round_margin_counts(df: DataFrame, forest: Forest, features: Sequence[str], label: str = "target",
+                        rounds: int | None = None) -> DataFrame:
+    """Per round r and distinct margin after r trees: rows and positives, combined inside each batch.
+
+    Equal margins of a round are counted together before anything leaves the
+    task, so early rounds (few leaf combinations) shrink to a handful of rows;
+    summing these counts per (round, margin) gives exact per-round metrics.
+    """
+    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    bc = spark.sparkContext.broadcast(forest)
+    features = list(features)
+    n_rounds = forest.rounds if rounds is None else rounds
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        f = bc.value
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype="float64")
+            y = pdf[label].to_numpy(dtype="int64")
+            cum = np.cumsum(leaf_values(f, x, n_rounds) * f.weights[:n_rounds], axis=1)
+            frame = pd.DataFrame({"round": np.tile(np.arange(1, n_rounds + 1, dtype="int32"), len(pdf)),
+                                  "margin": cum.ravel(), "pos": np.repeat(y, n_rounds)})
+            grouped = frame.groupby(["round", "margin"], sort=False)["pos"].agg(["size", "sum"]).reset_index()
+            yield grouped.rename(columns={"size": "rows", "sum": "pos"}).astype({"rows": "int64", "pos": "int64"})
+
+    schema = "round int, margin double, rows bigint, pos bigint"
+    return df.select(label, *features).where(F.col(label).isNotNull()).mapInPandas(run, schema)
+
+
 def patience_curve(aucs: Sequence[float | None], patience: int, max_rounds: int) -> tuple[int, int]:
     """(best_round, last_round): the first round with the highest AUC so far; the curve ends
     ``patience`` rounds after the best without improvement, or at ``max_rounds``."""

@@ -58,9 +58,12 @@ class BoostedFit:
 
 
 def _curve(spark: SparkSession, valid: DataFrame, forest: ml.Forest, features: list[str]) -> pd.DataFrame:
-    """Validation AUC after every round (one distributed AUC per round, grouped by round)."""
-    m = ml.round_margins(valid, forest, features, ["customer_id", LABEL])
-    auc = ev.roc_auc(m.withColumnRenamed("margin", "propensity_score"), ["round"])
+    """Validation AUC after every round, from per-round margin counts combined inside each task."""
+    parts = ml.round_margin_counts(valid, forest, features, LABEL)
+    counts = (parts.groupBy("round", F.col("margin").alias("propensity_score"))
+              .agg(F.sum("rows").alias("rows"), F.sum("pos").alias("pos"))
+              .withColumn("neg", F.col("rows") - F.col("pos")).persist())
+    auc = ev.auc_from_cumulative(ev.descending_cumulative(counts, ["round"]), ["round"])
     return auc.select("round", F.col("auc").alias("valid_auc")).toPandas().sort_values("round").reset_index(drop=True)
 
 

@@ -79,3 +79,17 @@ def test_logistic_baseline_beats_chance(spark, sf001):
     assert auc.auc > 0.5
     bounds = scored.agg(F.min("propensity_score"), F.max("propensity_score")).first()
     assert 0 < bounds[0] and bounds[1] < 1
+
+
+def test_round_margin_counts_give_the_same_auc(spark, small_fit):
+    ft, _, forest, _ = small_fit
+    valid = ft.where(F.col("split") == "valid")
+    rows = ml.round_margins(valid, forest, FEATURES, ["customer_id", "target"])
+    direct = ev.roc_auc(rows.withColumnRenamed("margin", "propensity_score"), ["round"]).toPandas()
+    parts = ml.round_margin_counts(valid.repartition(3), forest, FEATURES)
+    counts = (parts.groupBy("round", F.col("margin").alias("propensity_score"))
+              .agg(F.sum("rows").alias("rows"), F.sum("pos").alias("pos"))
+              .withColumn("neg", F.col("rows") - F.col("pos")))
+    combined = ev.auc_from_cumulative(ev.descending_cumulative(counts, ["round"]), ["round"]).toPandas()
+    m = direct.merge(combined, on="round")
+    assert len(m) == forest.rounds and np.allclose(m["auc_x"], m["auc_y"], atol=1e-12)
