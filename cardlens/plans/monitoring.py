@@ -47,8 +47,8 @@ def capture_log(spark: SparkSession, tables_dir: str, retention: int = RETENTION
 
 
 def baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid-split feature rows."""
-    return distinct_features(spark, tables_dir).where(F.col("split") == "valid")
+    """Distinct valid-split feature rows, persisted: the drift tests read them several times."""
+    return distinct_features(spark, tables_dir).where(F.col("split") == "valid").persist()
 
 
 def current_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def weekly_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     caps = deduplicated_captures(spark, tables_dir)
     caps = caps.withColumn("window_start", F.window("event_time", "7 days").start)
     sizes = caps.groupBy("window_start").agg(F.count(F.lit(1)).alias("_n"))
-    return caps.join(sizes.where(F.col("_n") >= MIN_SAMPLES), "window_start").drop("_n")
+    return caps.join(sizes.where(F.col("_n") >= MIN_SAMPLES), "window_start").drop("_n").persist()
 
 
 def timeline_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
