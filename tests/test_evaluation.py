@@ -9,6 +9,7 @@ from cardlens.operators import evaluation as ev
 from cardlens.plans import evaluation as pe
 from cardlens.plans import features as fe
 from cardlens.plans import monitoring as mo
+from cardlens.plans import quality as qu
 from cardlens.plans import serving as sv
 from cardlens.plans import targeting as tg
 from cardlens.plans import telemetry as tl
@@ -16,7 +17,7 @@ from cardlens.plans.sql import load
 from helpers import assert_frames_equal
 
 G = ["model_name", "model_version", "split"]
-JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo) for name in dir(mod) if not name.startswith("_")}
+JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for name in dir(mod) if not name.startswith("_")}
 
 
 @pytest.mark.parametrize("name,keys", [
@@ -33,6 +34,8 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo) for name in
     ("latest_gauges", ["instance", "metric", "labels_text"]),
     ("counter_rate", ["instance", "metric", "labels_text", "window_start"]),
     ("segment_uptake", ["segment"]), ("capture_volume", ["window_start", "model_version"]),
+    ("flag_features", ["customer_id"]), ("conditional_target_rate", ["flag"]),
+    ("check_class_balance", ["check", "column"]), ("check_predicates", ["check", "column"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
