@@ -22,11 +22,6 @@ def distinct_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "customer_features").distinct()
 
 
-def distinct_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """model_scores with redelivered copies removed."""
-    return table(spark, tables_dir, "model_scores").distinct()
-
-
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-null scores joined to each customer's split and target.
 
