@@ -35,6 +35,7 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for nam
     ("segment_uptake", ["segment"]), ("capture_volume", ["window_start", "model_version"]),
     ("flag_features", ["customer_id"]), ("conditional_target_rate", ["flag"]),
     ("check_class_balance", ["check", "column"]), ("check_predicates", ["check", "column"]),
+    ("ratio_features", ["customer_id"]), ("check_range", ["check", "column"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
