@@ -37,7 +37,8 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for nam
     ("check_class_balance", ["check", "column"]), ("check_predicates", ["check", "column"]),
     ("ratio_features", ["customer_id"]), ("check_range", ["check", "column"]),
     ("check_missing", ["check", "column"]), ("check_skew", ["check", "column"]),
-    ("label_correlation", ["check", "column"]),
+    ("label_correlation", ["check", "column"]), ("check_domain", ["check", "column"]),
+    ("check_duplicates", ["check", "column"]), ("check_degenerate", ["check", "column"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
