@@ -39,6 +39,7 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for nam
     ("check_missing", ["check", "column"]), ("check_skew", ["check", "column"]),
     ("label_correlation", ["check", "column"]), ("check_domain", ["check", "column"]),
     ("check_duplicates", ["check", "column"]), ("check_degenerate", ["check", "column"]),
+    ("drift_readiness", ["baseline_rows"]), ("missing_ratio", ["feature"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
