@@ -12,7 +12,7 @@ import os
 _DIR = os.path.dirname(__file__)
 FRAGMENTS = ["scored_rows", "quantile_buckets", "roc_auc", "ks_statistic", "lift_at_k", "evaluate_models",
              "decile_table", "flag_thresholds", "flag_features", "ratio_columns",
-             "recent_window"]
+             "recent_window", "drift_values", "drift_cdf", "baseline_sigma"]
 
 
 def _read(name: str) -> str:
@@ -30,5 +30,6 @@ def load(name: str) -> str:
 
 def available() -> list[str]:
     """Jobs with an expected-result statement (fragments that are also jobs included)."""
-    helpers = ("scored_rows", "flag_thresholds", "ratio_columns", "recent_window")
+    helpers = ("scored_rows", "flag_thresholds", "ratio_columns", "recent_window", "drift_values", "drift_cdf",
+               "baseline_sigma")
     return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and f[:-4] not in helpers)
