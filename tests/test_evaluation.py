@@ -40,7 +40,8 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for nam
     ("label_correlation", ["check", "column"]), ("check_domain", ["check", "column"]),
     ("check_duplicates", ["check", "column"]), ("check_degenerate", ["check", "column"]),
     ("drift_readiness", ["baseline_rows"]), ("missing_ratio", ["feature"]),
-    ("drift_ks", ["feature"]), ("drift_wasserstein", ["feature"]),
+    ("drift_ks", ["feature"]), ("drift_wasserstein", ["feature"]), ("drift_jensen_shannon", ["feature"]),
+    ("compare_distributions", ["feature", "bin"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
