@@ -98,7 +98,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = ~
     return span_hashes(data, starts, ends), text
 
 
-def _join(parts: list[np.ndarray]) -> np.ndarray:
+def join_hashes(parts: list[np.ndarray]) -> np.ndarray:
+    """One hash for each sequence of as many hashes as there are parts."""
     total = np.full(len(parts[0]), len(parts), dtype=np.uint64)
     for part in parts:
         total = total * _U(_BASE) + part
@@ -113,13 +114,13 @@ def shingle_sets(words: np.ndarray, text: np.ndarray, n_texts: int, k: int) -> l
     """
     counts = np.bincount(text, minlength=n_texts)
     ends = np.cumsum(counts)
-    windows = _join([words[i:len(words) - k + 1 + i] for i in range(k)]) if len(words) >= k else words[:0]
+    windows = join_hashes([words[i:len(words) - k + 1 + i] for i in range(k)]) if len(words) >= k else words[:0]
     sets = []
     for count, end in zip(counts.tolist(), ends.tolist()):
         if count >= k:
             sets.append(np.unique(windows[end - count:end - k + 1]))
         elif count:
-            sets.append(_join([words[i:i + 1] for i in range(end - count, end)]))
+            sets.append(join_hashes([words[i:i + 1] for i in range(end - count, end)]))
         else:
             sets.append(words[:0])
     return sets

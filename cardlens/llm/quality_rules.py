@@ -102,7 +102,7 @@ def binomial_at_most(k: Column, n: Column, rate: float) -> Column:
     return F.when(k > n * rate, F.lit(1.0)).otherwise(F.exp(F.aggregate(trials, start, step)["total"]))
 
 
-def certify_cutoffs(holdout: DataFrame, false_rejections: float = 0.01, error: float = 0.05) -> DataFrame:
+def certify_cutoffs(holdout: DataFrame, false_rejections: float = 0.02, error: float = 0.05) -> DataFrame:
     """The strictest safe cutoff of each rule and stratum.
 
     ``holdout`` has a row for each good document that people labelled:
