@@ -100,7 +100,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = ~
 
 def join_hashes(parts: list[np.ndarray]) -> np.ndarray:
     """One hash for each sequence of as many hashes as there are parts."""
-    total = np.full(len(parts[0]), len(parts), dtype=np.uint64)
+    total = np.full(parts[0].shape, len(parts), dtype=np.uint64)
     for part in parts:
         total = total * _U(_BASE) + part
     return mix(total)

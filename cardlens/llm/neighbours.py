@@ -7,6 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _keys(column: pa.Array, shared: int) -> np.ndarray:
+    """The first bytes of each key, one row for each."""
+    if pa.types.is_integer(column.type):
+        return column.to_numpy().view(np.uint8).reshape(len(column), 8)
+    offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4)
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].reshape(len(column), -1)[:, :shared]
 
 
 def _scan(shared: int, width: int, percent: int):
@@ -16,12 +25,13 @@ def _scan(shared: int, width: int, percent: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, node, size = batch.column("key"), batch.column("node").to_numpy(), batch.column("size").to_numpy()
-            offsets = np.frombuffer(key.buffers()[1], np.int32, len(key) + 1, key.offset * 4)
-            keys = np.frombuffer(key.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].reshape(len(key), -1)[:, :shared]
-            if last is not None:
-                keys, node, size = (np.concatenate(x) for x in zip(last, (keys, node, size)))
+            rows = _keys(batch.column("key"), shared), batch.column("node").to_numpy(), batch.column("size").to_numpy()
             old = 0 if last is None else len(last[1])
+            keys, node, size = rows if last is None else (np.concatenate(x) for x in zip(last, rows))
+            # A node that several tasks delivered with the same key stands there once.
+            new = np.ones(len(node), bool)
+            new[1:] = (node[1:] != node[:-1]) | (keys[1:] != keys[:-1]).any(axis=1)
+            keys, node, size = keys[new], node[new], size[new]
             left, right = [], []
             for step in range(1, min(width, len(node) - 1) + 1):
                 low = max(0, old - step)
@@ -38,15 +48,19 @@ def _scan(shared: int, width: int, percent: int):
     return scan
 
 
-def neighbour_pairs(rows: DataFrame, shared: int, width: int, percent: int) -> DataFrame:
+def neighbour_pairs(rows: DataFrame, shared: int, width: int, percent: int = 0) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of nodes that stand close together when all rows are sorted by key.
 
-    ``rows`` has ``key`` (binary of one fixed length), ``node`` (long) and
-    ``size`` (int).  Each row is paired with at most ``width`` rows before
-    it that have the first ``shared`` key bytes in common and whose sizes
-    allow a similarity of ``percent``.  Because the order is global and
-    ties are split between tasks by node, a key that very many rows share
-    neither gathers in one task nor yields all its pairs.
+    ``rows`` has ``key`` (a long, or binary of one fixed length), ``node``
+    (long) and, if ``percent`` is given, ``size`` (int).  Each row is paired
+    with at most ``width`` rows before it that have the first ``shared`` key
+    bytes in common and whose sizes allow a similarity of ``percent``.
+    Because the order is global and ties are split between tasks by node, a
+    key that very many rows share neither gathers in one task nor yields all
+    its pairs.
     """
-    ordered = rows.select("key", "node", "size").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    ordered = (rows.select("key", "node", *(["size"] if percent else [])).repartitionByRange("key", "node")
+               .sortWithinPartitions("key", "node"))
+    if not percent:
+        ordered = ordered.withColumn("size", F.lit(1))
     return ordered.mapInArrow(_scan(shared, width, percent), "a long, b long").where("a < b").distinct()
