@@ -127,8 +127,8 @@ def shingle_sets(words: np.ndarray, text: np.ndarray, n_texts: int, k: int) -> l
 
 
 def hash_family(n: int, seed: int = 11) -> np.ndarray:
-    """Odd multipliers, one for each MinHash function."""
-    return np.random.default_rng(seed).integers(0, 1 << 63, n, dtype=np.uint64) * _U(2) + _U(1)
+    """One row for each MinHash function: bits to flip and an odd factor."""
+    return np.random.default_rng(seed).integers(0, 1 << 32, (n, 2), dtype=np.uint32) | np.array([0, 1], np.uint32)
 
 
 def min_hashes(sets: list[np.ndarray], family: np.ndarray) -> np.ndarray:
@@ -139,8 +139,11 @@ def min_hashes(sets: list[np.ndarray], family: np.ndarray) -> np.ndarray:
 def grouped_minima(values: np.ndarray, starts: np.ndarray, family: np.ndarray) -> np.ndarray:
     """``min_hashes`` of sets that lie one after another in ``values`` and begin at ``starts``."""
     out = np.empty((len(starts), len(family)), dtype=">u4")
-    for i, factor in enumerate(family):
-        out[:, i] = np.minimum.reduceat(((values * factor) >> _U(32)).astype(np.uint32), starts)
+    values = (values >> _U(32)).astype(np.uint32)
+    hashed = np.empty_like(values)
+    for i, (flip, factor) in enumerate(family):
+        np.multiply(np.bitwise_xor(values, flip, out=hashed), factor, out=hashed)
+        out[:, i] = np.minimum.reduceat(hashed, starts)
     return out
 
 
