@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,42 +53,53 @@ def _contexts(column: pa.Array, length: int) -> Iterator[tuple]:
         yield low, data, offsets, text, first, counts, grams[anchor[new]].view(np.int64), content.view(np.int64)
 
 
+def _copies(new: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by place inside runs that begin where ``new`` is true: whether each lies elsewhere than its run's
+    first row, and the number of that first row.  A row of the same place belongs to a document that is stored twice."""
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return np.logical_or.reduce([p != p[head] for p in place]), head
+
+
 def _list_contexts(length: int):
+    """All contexts; those whose content was seen in the same block get no windows and a key that spreads them evenly."""
     def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            docs, versions = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
             for low, _, offsets, text, first, counts, key, content in _contexts(batch.column("body"), length):
-                row = pa.array(text + low)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(key), pa.array(content), batch.column("doc").take(row), batch.column("version").take(row),
-                    pa.array(first - offsets[text]), pa.array(counts.astype(np.int32))],
-                    ["key", "content", "doc", "version", "start", "windows"])
+                doc, version, start = docs[text + low], versions[text + low], first - offsets[text]
+                order = np.lexsort((start, version, doc, content))
+                columns = key, content, doc, version, start, start + counts - 1 + length
+                key, content, doc, version, start, end = (c[order] for c in columns)
+                copy, _ = _copies(np.append(True, content[1:] != content[:-1]), doc, version, start)
+                spread = hashing.mix((doc ^ start).view(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (np.where(copy, spread, key), content, doc, version, start, end, copy)],
+                    ["key", "content", "doc", "version", "start", "end", "is_copy"])
     return list_contexts
 
 
-def _compare_neighbours(length: int):
+def _compare_neighbours():
     """From rows sorted by key, content and place: contexts that occur earlier as a whole, and contents that share a key."""
+    names = ["key", "content", "doc", "version", "start"]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_content = None
+        last = [np.zeros(0, np.int64)] * 5
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, content = batch.column("key").to_numpy(), batch.column("content").to_numpy()
-            before_key = np.append(key[0] if last_key is None else last_key, key[:-1])
-            before = np.append(~content[0] if last_key is None else last_content, content[:-1])
-            same_key = key == before_key
-            copy = same_key & (content == before)
-            meet = same_key & ~copy
-            if last_key is None:
-                meet[0] = False
-            last_key, last_content = key[-1], content[-1]
-            again = batch.filter(pa.array(copy))
-            end = again.column("start").to_numpy() + again.column("windows").to_numpy() - 1 + length
-            yield pa.RecordBatch.from_arrays([again.column("doc"), again.column("version"), again.column("start"), pa.array(end),
-                                              pa.nulls(len(again), pa.int64())], ["doc", "version", "start", "end", "content"])
-            shared = np.unique(np.concatenate([content[meet], before[meet]]))
-            empty = pa.nulls(len(shared), pa.int64())
-            yield pa.RecordBatch.from_arrays([empty.cast(batch.schema.field("doc").type), empty, empty, empty, pa.array(shared)],
-                                             ["doc", "version", "start", "end", "content"])
+            old = len(last[0])
+            rows = [np.append(x, batch.column(n).to_numpy()) for x, n in zip(last, names)]
+            key, content, *place = rows
+            same_key = np.append(False, key[1:] == key[:-1])
+            new = np.append(True, (content[1:] != content[:-1]) | ~same_key[1:])
+            copy, head = _copies(new, *place)
+            last = [c[head[-1]:head[-1] + 1] for c in rows]
+            again = batch.filter(pc.or_(pa.array(copy[old:]), batch.column("is_copy")))
+            yield again.select(["doc", "version", "start", "end"]).append_column("content", pa.nulls(len(again), pa.int64()))
+            meet = np.flatnonzero(new & same_key)
+            shared = np.unique(np.concatenate([content[meet], content[meet - 1]]))
+            nothing = pa.nulls(len(shared), pa.int64())
+            yield pa.RecordBatch.from_arrays([nothing] * 4 + [pa.array(shared)], ["doc", "version", "start", "end", "content"])
     return compare
 
 
@@ -141,12 +153,27 @@ def maximal_repeats(parts: list[bytes], length: int) -> Iterator[tuple[int, list
             stack.append((shared, first))
 
 
+def merge_ranges(ranges: list[tuple[int, int]]) -> list[list[int]]:
+    """Ranges that touch or overlap, joined."""
+    merged: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
 def _compare_parts(length: int, names: list[str]):
     def spans(parts: dict[bytes, tuple]) -> Iterator[tuple]:
         places, texts = list(parts.values()), list(parts)
+        cut: dict[int, list[tuple[int, int]]] = {}
         for size, group in maximal_repeats(texts, length):
-            found = sorted((*places[k][:2], places[k][2] + i) for k, i in group)
-            yield from ((doc, version, start, start + size) for doc, version, start in found[1:])
+            found = sorted((*places[k][:2], places[k][2] + i, k) for k, i in group)
+            for *_, start, k in found[1:]:
+                cut.setdefault(k, []).append((start, start + size))
+        for k, ranges in cut.items():
+            yield from ((*places[k][:2], *r) for r in merge_ranges(ranges))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, parts, out = None, {}, []
@@ -177,12 +204,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, spans in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist()):
             data = (text or "").encode()
-            merged: list[list[int]] = []
-            for span in sorted((s["start"], s["end"]) for s in spans or ()):
-                if merged and span[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], span[1])
-                else:
-                    merged.append(list(span))
+            merged = merge_ranges([(s["start"], s["end"]) for s in spans or ()])
             edges = [0, *(x for span in merged for x in span), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((len(data), len(data) - len(kept), len(merged), kept))
@@ -215,9 +237,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     base = docs.select(F.coalesce(F.col("doc_id").cast("long"), first).alias("doc"), F.xxhash64("text").alias("version"),
                        F.col("text").cast("string").alias("body"))
     place = ["doc", "version", "start"]
-    listed = base.mapInArrow(_list_contexts(length), "key long, content long, doc long, version long, start long, windows int")
-    found = stage(listed.distinct().repartition("key").sortWithinPartitions("key", "content", *place)
-                  .mapInArrow(_compare_neighbours(length), "doc long, version long, start long, end long, content long"), "contexts")
+    listed = base.mapInArrow(_list_contexts(length), "key long, content long, doc long, version long, start long, end long, is_copy boolean")
+    found = stage(listed.repartition("key").sortWithinPartitions("key", "content", *place)
+                  .mapInArrow(_compare_neighbours(), "doc long, version long, start long, end long, content long"), "contexts")
     wanted = np.zeros(FILTER_BITS // 8, np.uint8)
     low = F.col("content").bitwiseAND(FILTER_BITS - 1)
     bits = (found.where("content is not null").groupBy(F.shiftright(low, 3).alias("at"))

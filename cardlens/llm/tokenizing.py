@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Distinct chunks remembered in a process before the memory starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: Marks a text's first chunk, which has no space before it.
 _FIRST = "\uffff"
 _WIDE_GAP = re.compile(r" (?=\s|$)")
