@@ -74,21 +74,18 @@ def bround6(c: ColumnLike) -> Column:
 
 
 def erfc(x: ColumnLike) -> Column:
-    """Complementary error function.
+    """Complementary error function in double precision.
 
-    Chebyshev fit from Numerical Recipes (``erfcc``), fractional error below
-    1.2e-7 for every x.
+    Below 2.5 from the series erf(x) = 2 x exp(-x^2) / sqrt(pi) * (1 + 2x^2/3 + (2x^2)^2/(3*5) + ...), whose terms are
+    all positive; above from the continued fraction x + (1/2)/(x + (2/2)/(x + (3/2)/(x + ...))).
     """
     x = _col(x)
     z = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    # Coefficients of the fit, highest power last.
-    coef = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-            0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coef[-1])
-    for c in reversed(coef[:-1]):
-        poly = F.lit(c) + t * poly
-    ans = t * F.exp(-z * z + poly)
+    bell = F.exp(-z * z) / F.lit(math.sqrt(math.pi))
+    near = F.lit(1.0) - 2.0 * z * bell * _series(z, 1, F.lit(60), lambda v, i: 2.0 * v * v / (2 * i + 1))
+    large = F.greatest(z, F.lit(2.5))
+    fraction = F.aggregate(F.sequence(F.lit(80), F.lit(1)), large, lambda below, k: large + (k / 2.0) / below)
+    ans = F.when(z < 2.5, near).otherwise(bell / fraction)
     return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
 
 

@@ -62,8 +62,15 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    r = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    centre = F.array(*[F.lit(abs(float(s))) for s in shift])
+
+    def varies(variation, squares, column):
+        """Whether the variation is more than the rounding of equal values."""
+        noise = n * F.pow(F.element_at(centre, F.col(column).cast("int") + 1) * 1e-13, 2)
+        return variation > F.greatest(squares * 1e-12, noise)
+
+    r = F.when((n >= 2) & varies(va, F.col("saa"), "a") & varies(vb, F.col("sbb"), "b"),
+               F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0)))
     names = F.array(*[F.lit(c) for c in columns])
     return tot.select(F.element_at(names, F.col("a") + 1).alias("feature_a"),
                       F.element_at(names, F.col("b") + 1).alias("feature_b"),

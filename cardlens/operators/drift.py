@@ -136,7 +136,7 @@ def category_tests(counts: DataFrame, stats: DataFrame, by: Sequence[str] = (),
     c = c.where(F.col("k") <= max_categories)
     nb_t, nc_t = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
     expected = F.try_divide(F.col("nb"), nb_t) * nc_t
-    chi_term = F.when(F.col("nb") > 0, F.pow(F.col("nc") - expected, 2) / expected).otherwise(F.lit(0.0))
+    chi_term = F.when(F.col("nb") > 0, F.try_divide(F.pow(F.col("nc") - expected, 2), expected)).otherwise(F.lit(0.0))
     p_b, q_c = F.try_divide(F.col("nb"), nb_t), F.try_divide(F.col("nc"), nc_t)
     m = (p_b + q_c) / 2
     js_term = (F.when(p_b > 0, 0.5 * p_b * F.log(p_b / m)).otherwise(0.0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import bround6
-from cardlens.operators.ordering import count_below, exact_quantiles, quantile_array, running_totals
+from cardlens.operators.ordering import join_groups, count_below, exact_quantiles, quantile_array, running_totals
 
 SCORE = "propensity_score"
 LABEL = "target"
@@ -54,7 +54,7 @@ def descending_cumulative(counts: DataFrame, by: Sequence[str], score: str = SCO
     cum = running_totals(counts, by, score, ["rows", "pos", "neg"], descending=True)
     totals = counts.groupBy(*by).agg(F.sum("rows").alias("tot_rows"), F.sum("pos").alias("tot_pos"),
                                      F.sum("neg").alias("tot_neg"))
-    return cum.join(totals, list(by)).persist()
+    return join_groups(cum, totals, list(by)).persist()
 
 
 def _both_classes() -> F.Column:

@@ -27,6 +27,13 @@ def _group_cols(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equi-join on group keys in which a null key matches a null key, as in ``groupBy``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, same).drop(*[f"_right_{k}" for k in keys])
+
+
 # Largest group that one task orders by itself; larger groups are cut into range buckets of this size.
 ROWS_PER_TASK = 1_000_000
 
@@ -61,7 +68,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias(_EDGES))
     below = F.size(F.filter(F.col(_EDGES), lambda e: e < F.col(order)))
     bucket = (F.size(F.col(_EDGES)) - below) if descending else below
-    rows = df.join(edges, keys).withColumn(_BUCKET, bucket).drop(_EDGES)
+    rows = join_groups(df, edges, keys).withColumn(_BUCKET, bucket).drop(_EDGES)
 
     first = F.max(order) if descending else F.min(order)
     totals = rows.groupBy(*keys, _BUCKET).agg(
@@ -74,7 +81,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
     )
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(ordering)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rows.join(offsets, keys + [_BUCKET]).withColumns(
+    out = join_groups(rows, offsets, keys + [_BUCKET]).withColumns(
         {f"{prefix}{m}": F.col(f"_off_{m}") + F.sum(m).over(upto) for m in measures})
     if with_next:
         out = out.withColumn(f"next_{order}", F.coalesce(F.lead(order).over(inside), F.col("_next_first")))
@@ -105,7 +112,8 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, weight: st
 
     ``counts`` has one row per group and distinct value with its row count in
     ``weight``.  For probability p and n rows, h = (n - 1) p and the quantile is
-    v[floor h] + (h - floor h) (v[ceil h] - v[floor h]).  Output: the group
+    v[floor h] + (h - floor h) (v[ceil h] - v[floor h]).  p is taken in whole
+    millionths, so a rank that is a whole number comes out as one.  Output: the group
     keys, ``q_index`` (position in ``probs``), ``prob`` and ``quantile``.
     """
     counts, keys = _group_cols(counts, by)
@@ -113,10 +121,11 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, weight: st
     sizes = counts.groupBy(*keys).agg(F.sum(weight).alias("_n"))
     prob_rows = F.explode(F.arrays_zip(
         F.sequence(F.lit(0), F.lit(len(probs) - 1)).alias("q_index"),
-        F.array(*[F.lit(float(p)) for p in probs]).alias("prob")))
+        F.array(*[F.lit(float(p)) for p in probs]).alias("prob"),
+        F.array(*[F.lit(round(p * 1_000_000)).cast("long") for p in probs]).alias("millionths")))
     per = sizes.select(*keys, "_n", prob_rows.alias("_p")).select(
-        *keys, "_n", F.col("_p.q_index").alias("q_index"), F.col("_p.prob").alias("prob"))
-    per = per.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("prob"))
+        *keys, "_n", F.col("_p.q_index").alias("q_index"), F.col("_p.prob").alias("prob"),
+        ((F.col("_n") - 1) * F.col("_p.millionths") / F.lit(1_000_000)).alias("_h"))
     lo_hi = per.select(*keys, "q_index", "prob", "_h",
                        F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("rank"))
     found = value_at_ranks(cum, keys, value, weight, lo_hi.distinct())
@@ -159,7 +168,7 @@ def positions(df: DataFrame, by: Sequence[str], primary: str, secondary: str, de
     cum = cum.withColumn("_before", F.col("cum__c") - F.col("_c"))
     if keep is not None:
         cum = cum.where(keep)
-    rows = df.join(cum.select(*by, primary, "_before"), by + [primary]).withColumn("_one", F.lit(1))
+    rows = join_groups(df, cum.select(*by, primary, "_before"), by + [primary]).withColumn("_one", F.lit(1))
     second_desc = descending if secondary_descending is None else secondary_descending
     inner = running_totals(rows, by + [primary], secondary, ["_one"], descending=second_desc, prefix="_in_")
     return inner.withColumn(out, (F.col("_before") + F.col("_in__one")).cast("long")).drop("_before", "_one", "_in__one")

@@ -70,9 +70,9 @@ def equal_width_histogram(values: DataFrame, by: Sequence[str], value: str, bins
 def male_share(label: Column, condition: Column | None = None) -> Column:
     """Rows labelled Male over all rows (null labels stay in the denominator)."""
     if condition is None:
-        return F.sum(F.coalesce((label == "Male").cast("long"), F.lit(0))) / F.count(F.lit(1))
-    return (F.sum(F.when(condition & (label == "Male"), 1).otherwise(0))
-            / F.sum(F.when(condition, 1).otherwise(0)))
+        return F.try_divide(F.sum(F.coalesce((label == "Male").cast("long"), F.lit(0))), F.count(F.lit(1)))
+    return F.try_divide(F.sum(F.when(condition & (label == "Male"), 1).otherwise(0)),
+                        F.sum(F.when(condition, 1).otherwise(0)))
 
 
 __all__ = ["active_loans", "equal_width_histogram", "gender_label", "male_share", "score_summary", "top_fraction"]

@@ -91,6 +91,29 @@ def counter_increase(samples: DataFrame, series: Sequence[str], ts: str, value:
                       F.try_divide(F.col("increase"), secs / 1e6).alias("rate"))
 
 
+def scraped_quantiles(counts: DataFrame, by: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """Interpolated quantiles per group from cumulative bucket counts (``bound``, ``count``), whatever bounds occur.
+
+    A count below that of a smaller bound is raised to it.  Groups need an infinite and a finite bound.  Each window
+    spans one group's bounds, a handful of rows.
+    """
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("bound")
+    infinite = F.col("bound") == F.lit(float("inf"))
+    rows = counts.withColumn("count", F.max("count").over(upto)).withColumns({
+        "_low": F.coalesce(F.lag("bound").over(upto), F.lit(0.0)), "_before": F.coalesce(F.lag("count").over(upto), F.lit(0.0)),
+        "requests": F.max(F.when(infinite, F.col("count"))).over(group), "_last": F.max(F.when(~infinite, F.col("bound"))).over(group)})
+    rows = rows.where("requests is not null and _last is not null")
+
+    def quantile(q: float) -> Column:
+        rank = F.col("requests") * q
+        inside = F.col("_low") + (F.col("bound") - F.col("_low")) * F.try_divide(rank - F.col("_before"), F.col("count") - F.col("_before"))
+        value = F.when(F.col("requests") == 0, 0.0).when(infinite, F.col("_last")).otherwise(inside)
+        return F.min_by(value, F.when(F.col("count") >= rank, F.col("bound")))
+
+    return rows.groupBy(*by, "requests").agg(*[quantile(q).alias(name) for name, q in quantiles.items()])
+
+
 def with_series_text(samples: DataFrame) -> DataFrame:
     return samples.withColumn("labels_text", labels_text("labels"))
 
@@ -123,7 +146,9 @@ def asof_stage(events: DataFrame, requests: DataFrame, ts: str = "ts", bucket: s
     day = F.expr(f"INTERVAL {bucket}")
     open_end = F.timestamp_micros(F.lit(last)) + day if last is not None else F.lit(None).cast("timestamp")
     end_ts = F.coalesce(F.col("_until"), open_end)
-    iv = iv.withColumn("_end", end_ts).where(F.col("_end").isNotNull())
+    iv = iv.withColumn("_end", end_ts).where(F.col("changed_at") < F.col("_end"))
+    # A release after the last request serves none of them.
+    iv = iv.where(F.col("changed_at") < open_end)
     iv = iv.withColumn("_day", F.explode(F.sequence(F.date_trunc("day", "changed_at"), F.date_trunc("day", "_end"),
                                                      day)))
     iv = iv.select(F.col("version").alias("serving_version"), "changed_at", "_end", "_day")

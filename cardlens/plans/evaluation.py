@@ -129,5 +129,12 @@ def promotion_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("side") == "incumbent", F.col("rows"))).alias("common_rows"),
         F.max(F.when(F.col("side") == "incumbent", F.col("auc"))).alias("incumbent_auc"),
         F.max(F.when(F.col("side") == "candidate", F.col("auc"))).alias("candidate_auc"))
+    # Pairs without a common customer are reported too: nothing speaks for their candidate.
+    versions = table(spark, tables_dir, "model_scores").select(
+        "model_name", "model_version", F.col("model_version").cast("long").alias("_v")).distinct()
+    pairs = versions.select("model_name", F.col("model_version").alias("incumbent_version"), "_v").join(
+        versions.select("model_name", F.col("model_version").alias("candidate_version"), (F.col("_v") - 1).alias("_v")),
+        ["model_name", "_v"]).drop("_v")
+    wide = pairs.join(wide, pair, "left").na.fill(0, ["common_rows"])
     promote = F.coalesce(F.col("candidate_auc") >= F.col("incumbent_auc"), F.lit(False))
     return wide.select(*pair, "common_rows", "incumbent_auc", "candidate_auc", promote.alias("promote"))

@@ -130,6 +130,23 @@ def attach_scores(spark: SparkSession, tables_dir: str, model_name: str = CHAMPI
     return master.join(scores, "customer_id", "left").select(*master.columns, "propensity_score", "scored_at")
 
 
+def branch_uptake(spark: SparkSession, tables_dir: str, model_name: str = CHAMPION_MODEL,
+                  model_version: str = "4") -> DataFrame:
+    """Customers, card uptake and mean score of each branch; one branch may hold most customers.
+
+    Partial aggregates before the shuffle keep a large branch from loading one task.  NaN scores count as missing.
+    """
+    master = table(spark, tables_dir, "customer_master").select("customer_id", "branch_code")
+    labels = table(spark, tables_dir, "customer_features").select("customer_id", "target", F.lit(1).alias("known")).distinct()
+    scores = (table(spark, tables_dir, "model_scores")
+              .where((F.col("model_name") == model_name) & (F.col("model_version") == model_version))
+              .select("customer_id", F.nanvl("propensity_score", F.lit(None).cast("double")).alias("score")).distinct())
+    rows = master.join(labels, "customer_id", "left").join(scores, "customer_id", "left")
+    return rows.groupBy("branch_code").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("known").alias("labelled"), F.avg("target").alias("uptake_rate"),
+        F.count("score").alias("scored"), F.avg("score").alias("mean_score"))
+
+
 def segment_uptake(spark: SparkSession, tables_dir: str, model_name: str = CHAMPION_MODEL,
                    model_version: str = "4") -> DataFrame:
     """Card uptake and scores by customer segment: customers, labelled customers, uptake rate, mean score.

@@ -148,6 +148,19 @@ def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.counter_increase(s.where(cond), ["instance", "metric", "labels_text"], "scraped_at", "value", "1 day")
 
 
+def scraped_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily p50, p95 and p99 request latency from the bucket counters scraped off all serving processes."""
+    label = lambda name: F.col("labels")[name].alias(name)
+    samples = (tm.with_series_text(table(spark, tables_dir, "metric_samples"))
+               .where(F.col("metric") == "api_request_latency_seconds_bucket")
+               .select("instance", "labels_text", label("method"), label("endpoint"), label("le"), "scraped_at", "value").distinct())
+    increase = tm.counter_increase(samples, ["instance", "labels_text", "method", "endpoint", "le"], "scraped_at", "value", "1 day")
+    keys = ["window_start", "method", "endpoint"]
+    counts = (increase.withColumn("bound", F.expr("try_cast(le as double)")).where("bound is not null and not isnan(bound)")
+              .groupBy(*keys, "bound").agg(F.sum("increase").alias("count")))
+    return tm.scraped_quantiles(counts, keys, {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+
+
 GAUGES = ["drift_detected", "drift_score", "drifted_features_count", "model_load_time_seconds"]
 
 

@@ -97,3 +97,11 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return to_timestamps(reader.parquet(path))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.parquet(path)

@@ -1,7 +1,7 @@
 """Capture ingestion as a stream: flatten, drop redeliveries, append to the log, keep the newest 20,000.
 
-Streaming deduplication on capture_id keeps each capture's first delivery
-(its earliest arrival).  The log is bounded by retention, so each
+Of each capture's deliveries the log keeps the one received first, in
+whatever order they are read.  The log is bounded by retention, so each
 micro-batch rewrites it whole as version ``batch_id`` from the previous
 version and the new captures; replaying a batch rewrites the same version.
 """
@@ -22,7 +22,7 @@ def run(spark: SparkSession, tables_dir: str, source: str | None = None, max_fil
         retention: int = RETENTION) -> str:
     root = stream_root(spark, "capture_ingest", source or tables_dir)
     log = os.path.join(root, "log")
-    caps = table_stream(spark, source or tables_dir, "prediction_captures", max_files).dropDuplicates(["capture_id"])
+    caps = table_stream(spark, source or tables_dir, "prediction_captures", max_files)
     flat = cp.flatten_captures(caps)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +33,7 @@ def run(spark: SparkSession, tables_dir: str, source: str | None = None, max_fil
             last = before.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 rows = before.where(F.col("batch_id") == last).drop("batch_id").unionByName(batch)
-        kept = cp.newest(rows, retention) if retention else rows.limit(0)
+        kept = cp.newest(cp.first_deliveries(rows), retention) if retention else rows.limit(0)
         write_batch(kept, log, batch_id)
 
     run_available(flat.writeStream.foreachBatch(merge), os.path.join(root, "checkpoint"))
