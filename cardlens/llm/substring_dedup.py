@@ -104,12 +104,16 @@ def _compare_neighbours():
 
 
 def _pick_contexts(wanted: np.ndarray, length: int):
-    """The bytes of contexts whose content is in a bit filter."""
+    """The bytes of contexts whose content is in a bit filter; of equal ones in a block only the first in place."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            docs, versions = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
             for low, data, offsets, text, first, counts, key, content in _contexts(batch.column("body"), length):
                 bit = content.view(np.uint64) % np.uint64(FILTER_BITS)
                 hit = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                row = text[hit] + low
+                hit = hit[np.lexsort(((first - offsets[text])[hit], versions[row], docs[row], content[hit]))]
+                hit = hit[np.append(True, np.diff(content[hit]) != 0)[:len(hit)]]
                 row, whole = pa.array(text[hit] + low), data.tobytes()
                 parts = [whole[a:a + n - 1 + length] for a, n in zip(first[hit].tolist(), counts[hit].tolist())]
                 yield pa.RecordBatch.from_arrays([
