@@ -36,8 +36,10 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        # The tokenizer's own steps; a whole encoding also tracks offsets and masks, which cost more than the ids.
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self._forget()
 
     def _forget(self) -> None:
@@ -49,7 +51,7 @@ class TextEncoder:
     def _learn(self) -> None:
         new = self._latest(len(self.places) - self.known)
         chunks = [k[1:] if k.startswith(_FIRST) else " " + k for k in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        found = [[token.id for part, _ in self.split(self.normalize(c)) for token in self.merge(part)] for c in chunks]
         ends = np.cumsum([len(i) for i in found]) + self.bounds[self.known]
         while len(self.bounds) < len(self.places) + 1:
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
