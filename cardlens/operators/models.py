@@ -262,8 +262,8 @@ def round_margins(df: DataFrame, forest: Forest, features: Sequence[str], keys:
 
 
 def round_margin_counts(df: DataFrame, forest: Forest, features: Sequence[str], label: str = "target",
-                        rounds: int | None = None) -> DataFrame:
-    """Per round r and distinct margin after r trees: rows and positives, combined inside each batch.
+                        low: int = 0, high: int | None = None) -> DataFrame:
+    """Per round r (``low`` < r <= ``high``) and distinct margin after r trees: rows and positives, combined inside each batch.
 
     Equal margins of a round are counted together before anything leaves the
     task, so early rounds (few leaf combinations) shrink to a handful of rows;
@@ -273,16 +273,16 @@ def round_margin_counts(df: DataFrame, forest: Forest, features: Sequence[str],
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(forest)
     features = list(features)
-    n_rounds = forest.rounds if rounds is None else rounds
+    high = forest.rounds if high is None else high
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         f = bc.value
         for pdf in batches:
             x = pdf[features].to_numpy(dtype="float64")
             y = pdf[label].to_numpy(dtype="int64")
-            cum = np.cumsum(leaf_values(f, x, n_rounds) * f.weights[:n_rounds], axis=1)
-            frame = pd.DataFrame({"round": np.tile(np.arange(1, n_rounds + 1, dtype="int32"), len(pdf)),
-                                  "margin": cum.ravel(), "pos": np.repeat(y, n_rounds)})
+            cum = np.cumsum(leaf_values(f, x, high) * f.weights[:high], axis=1)[:, low:]
+            frame = pd.DataFrame({"round": np.tile(np.arange(low + 1, high + 1, dtype="int32"), len(pdf)),
+                                  "margin": cum.ravel(), "pos": np.repeat(y, high - low)})
             grouped = frame.groupby(["round", "margin"], sort=False)["pos"].agg(["size", "sum"]).reset_index()
             yield grouped.rename(columns={"size": "rows", "sum": "pos"}).astype({"rows": "int64", "pos": "int64"})
 

@@ -14,7 +14,7 @@ from cardlens.operators import features as fe
 from cardlens.operators import quality as dq
 from cardlens.plans.common import distinct_features, table
 from cardlens.schema import BASE_FEATURES, FEATURES, LABEL
-from cardlens.session import workspace
+from cardlens.session import tables_workspace
 from cardlens.sources.sinks import write_table
 
 THRESHOLDS = ["spend_threshold", "balance_threshold"]
@@ -82,7 +82,7 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     and ``quality_report`` (the full rule suite over the engineered table).
     Returns the written feature table.
     """
-    out = workspace(spark, "features")
+    out = tables_workspace(spark, tables_dir, "features")
     checked = with_failed_rule(distinct_features(spark, tables_dir))
     write_table(checked.where(F.col("failed_rule").isNotNull()), f"{out}/quarantine")
     write_table(feature_table(spark, tables_dir), f"{out}/feature_table", partition_by=["split"])

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import finite, missing
 from cardlens.operators import drift as dr
 from cardlens.plans.common import distinct_features, table
 from cardlens.schema import BASE_FEATURES, CHAMPION_MODEL
-from cardlens.session import materialize, workspace
+from cardlens.session import materialize, tables_workspace
 from cardlens.sources import captures as cp
-from cardlens.sources.sinks import write_table
+from cardlens.sources.sinks import overwrite_partitions, write_table
 
 WINDOW = 500
 RETENTION = 20_000
@@ -184,7 +185,7 @@ def drift_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary, per = analyse(spark, tables_dir)
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = at.strftime("%Y%m%dT%H%M%S%f")
-    root = workspace(spark, "drift")
+    root = tables_workspace(spark, tables_dir, "drift")
     stamped = summary.withColumn("analysed_at", F.lit(at).cast("timestamp")).withColumn("analysis_id", F.lit(stamp))
     write_table(stamped, f"{root}/history", mode="append", partition_by=["analysis_id"])
     if per is not None:
@@ -226,16 +227,17 @@ def snapshot_baseline(spark: SparkSession, tables_dir: str, model_name: str = CH
               .where((F.col("model_name") == model_name) & (F.col("model_version") == model_version))
               .select("customer_id", "propensity_score").distinct())
     snap = baseline(spark, tables_dir).select("customer_id", *BASE_FEATURES).join(scores, "customer_id", "left")
-    return write_baseline(spark, snap, model_name, model_version, "validation rows scored by the serving model")
+    return write_baseline(spark, tables_dir, snap, model_name, model_version, "validation rows scored by the serving model")
 
 
-def write_baseline(spark: SparkSession, snap: DataFrame, model_name: str, model_version: str,
+def write_baseline(spark: SparkSession, tables_dir: str, snap: DataFrame, model_name: str, model_version: str,
                    description: str) -> DataFrame:
+    """Replace the stored baseline and its one-row metadata table; returns the baseline as read back."""
     snap = snap.persist()
     rows = snap.count()
     if rows == 0:
         raise ValueError("refusing to write an empty drift baseline")
-    root = workspace(spark, "baseline")
+    root = tables_workspace(spark, tables_dir, "baseline")
     write_table(snap, f"{root}/table")
     meta = spark.createDataFrame(
         [(description, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows, BASE_FEATURES, model_name,
@@ -295,12 +297,81 @@ def retrain_decision(spark: SparkSession, tables_dir: str, threshold: float = 0.
                                  "drift_share double, drift_detected boolean, retrain boolean, reason string")
 
 
-def drift_history(spark: SparkSession, analysis_id: str | None = None) -> DataFrame:
-    """Stored drift analyses, newest first, or the one with ``analysis_id``."""
-    hist = spark.read.parquet(workspace(spark, "drift", "history"))
-    if analysis_id is not None:
-        hist = hist.where(F.col("analysis_id") == analysis_id)
-    return hist.orderBy(F.col("analysed_at").desc())
+def _daily_windows(captures: DataFrame) -> DataFrame:
+    """The ``WINDOW`` newest captures before each daily analysis at 02:00, in the column ``analysed_at``.
+
+    Days without a new capture have no analysis.  Each day is first cut to its own newest captures, which Spark does
+    before the shuffle; only the sizes of the days, one row each, are looked at in one place.
+    """
+    newest_first = [F.col("received_at").desc(), F.col("capture_id").desc()]
+    day = F.date_trunc("day", F.col("received_at") - F.expr("INTERVAL 2 HOURS")) + F.expr("INTERVAL 26 HOURS")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*newest_first))
+    daily = materialize(captures.withColumn("day", day).withColumn("_rank", rank).where(F.col("_rank") <= WINDOW).drop("_rank"))
+    sizes = [(r["day"], r["n"]) for r in daily.groupBy(F.unix_micros("day").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")).orderBy("day").collect()]
+    needed = []
+    for i, (analysed_at, _) in enumerate(sizes):
+        have = 0
+        while i >= 0 and have < WINDOW:
+            needed.append((analysed_at, sizes[i][0]))
+            have, i = have + sizes[i][1], i - 1
+    pairs = captures.sparkSession.createDataFrame(needed, "at bigint, _day bigint")
+    rows = daily.join(pairs, F.unix_micros("day") == F.col("_day")).withColumn("analysed_at", F.timestamp_micros("at"))
+    rank = F.row_number().over(Window.partitionBy("analysed_at").orderBy(*newest_first))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= WINDOW).drop("_rank", "at", "_day", "day")
+
+
+def drift_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily drift analyses over the whole capture history, stored by time and listed newest first.
+
+    Each analysis compares the baseline with the 500 newest captures received before it.  Analyses without a baseline
+    or with under 100 captures leave no report; running a time again replaces its report.
+    """
+    b = baseline(spark, tables_dir)
+    current = materialize(_daily_windows(deduplicated_captures(spark, tables_dir)))
+    tests = dr.choose_test(dr.all_tests(b, current, _features(b, current), by=["analysed_at"]))
+    reports = (dr.dataset_summary(tests, ["analysed_at"])
+               .where((F.col("current_rows") >= MIN_SAMPLES) & (F.col("baseline_rows") > 0)))
+    path = tables_workspace(spark, tables_dir, "drift", "daily")
+    stamped = reports.withColumn("report", F.date_format("analysed_at", "yyyyMMdd'T'HHmm"))
+    overwrite_partitions(stamped, path, ["report"])
+    stored = spark.read.schema(stamped.schema).parquet(path).drop("report")
+    position = F.row_number().over(Window.orderBy(F.col("analysed_at").desc())).cast("long")
+    return stored.select(position.alias("position"), *stored.columns)
+
+
+def drift_report(spark: SparkSession, tables_dir: str, analysed_at: dt.datetime) -> DataFrame:
+    """The stored daily report of one analysis time (UTC); only its partition is read."""
+    stored = spark.read.parquet(tables_workspace(spark, tables_dir, "drift", "daily"))
+    return stored.where(F.col("report") == analysed_at.strftime("%Y%m%dT%H%M")).drop("report")
+
+
+def baseline_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values, mean, deviation and range of each feature of the stored baseline, beside its metadata."""
+    snap = snapshot_baseline(spark, tables_dir)
+    meta = spark.read.parquet(f"{tables_workspace(spark, tables_dir, 'baseline')}/metadata").first()
+    stats = [F.struct(
+        F.lit(name).alias("feature"), F.lit(i).cast("long").alias("position"), F.count_if(missing(name)).alias("missing"),
+        *(f(F.when(finite(name), F.col(name).cast("double"))).alias(label)
+          for label, f in [("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max)]))
+        for i, name in enumerate(meta["features"], 1)]
+    return snap.agg(F.array(*stats).alias("rows")).select(F.inline("rows")).select(
+        "*", *(F.lit(meta[c]).alias(c) for c in ("description", "created_at", "samples", "model_name", "model_version")))
+
+
+def append_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the captures of each day to a log with one column per feature key, and report how each column is filled."""
+    captures = table(spark, tables_dir, "prediction_captures")
+    path = tables_workspace(spark, tables_dir, "captures")
+    keys = cp.append_captures(captures, path)
+    log = cp.read_capture_log(spark, path)
+    columns = [(r["feature"], r["first_day"], r["batches"], cp.log_column(r["feature"])) for r in keys.collect()]
+    filled = [F.struct(F.lit(key).alias("feature"), F.lit(day).alias("first_day"), F.lit(n).cast("long").alias("batches"),
+                       F.count(F.lit(1)).alias("rows"), F.count_if(~missing(column)).alias("filled"))
+              for key, day, n, column in columns]
+    if not filled:
+        return spark.createDataFrame([], "feature string, first_day date, batches bigint, rows bigint, filled bigint")
+    return log.agg(F.array(*filled).alias("rows")).select(F.inline("rows"))
 
 
 def capture_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

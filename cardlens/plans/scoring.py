@@ -17,7 +17,7 @@ from cardlens.operators import models as ml
 from cardlens.plans import training
 from cardlens.plans.serving import _requests
 from cardlens.schema import CHAMPION_MODEL, FEATURES
-from cardlens.session import workspace
+from cardlens.session import tables_workspace
 from cardlens.sources import requests as rq
 from cardlens.sources.sinks import write_table
 
@@ -63,7 +63,7 @@ def captures(scored: DataFrame) -> DataFrame:
 def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score stored requests with the serving model; write rejects, captures and scored rows."""
     fit = training.champion(spark, tables_dir)
-    root = workspace(spark, "batch_scoring")
+    root = tables_workspace(spark, tables_dir, "batch_scoring")
     prepared = prepare(_requests(spark, tables_dir)).persist()
     write_table(rejects(prepared), os.path.join(root, "rejects"))
     write_table(score_prepared(prepared, fit), os.path.join(root, "scored"))

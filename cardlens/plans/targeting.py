@@ -10,7 +10,7 @@ from cardlens.functions.columns import finite_or_null
 from cardlens.operators import targeting as tg
 from cardlens.plans.common import table
 from cardlens.schema import CHAMPION_MODEL, MODEL_GROUP
-from cardlens.session import workspace
+from cardlens.session import tables_workspace
 from cardlens.sources.sinks import write_table
 
 M = MODEL_GROUP
@@ -107,7 +107,7 @@ def prospect_profiling(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the top-prospect table, its category counts and its histograms to
     the workspace, then profiles from the written top-prospect table.
     """
-    out = workspace(spark, "targeting")
+    out = tables_workspace(spark, tables_dir, "targeting")
     write_table(top_prospects(spark, tables_dir), f"{out}/top_prospects")
     top = spark.read.parquet(f"{out}/top_prospects")
     master = table(spark, tables_dir, "customer_master").withColumn("_in_master", F.lit(True))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,19 +23,18 @@ from cardlens.operators import models as ml
 from cardlens.plans.common import table
 from cardlens.plans.features import feature_table, standardize
 from cardlens.schema import CHAMPION_MODEL, FEATURES, LABEL
-from cardlens.session import workspace
+from cardlens.session import tables_workspace, workspace
 from cardlens.sources.sinks import write_table
 
 
-def _fingerprint(tables_dir: str, params: ml.BoostParams, tag: str) -> str:
-    """Key of a fitted model: the feature table's location and file stats, the parameters and a tag."""
-    path = os.path.join(tables_dir, "customer_features.parquet")
-    stat = ""
-    if os.path.exists(path):
-        st = os.stat(path)
-        stat = f"{st.st_size}-{int(st.st_mtime)}"
-    raw = f"{os.path.abspath(tables_dir)}|{stat}|{params.key()}|{tag}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
+def _fingerprint(spark: SparkSession, tables_dir: str, params: ml.BoostParams, tag: str) -> str:
+    """Key of a fitted model: the feature table's location and content, the parameters and a tag.
+
+    The content is known by its row count and the sum of its row hashes, so changed data always lead to a new fit.
+    """
+    stored = table(spark, tables_dir, "customer_features")
+    rows, content = stored.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*stored.columns).cast("decimal(20,0)"))).first()
+    return hashlib.sha1(f"{tables_dir.rstrip('/')}|{rows}|{content}|{params.key()}|{tag}".encode()).hexdigest()[:16]
 
 
 def next_version(spark: SparkSession, tables_dir: str, model_name: str = CHAMPION_MODEL) -> str:
@@ -57,23 +57,49 @@ class BoostedFit:
     version: str
 
 
-def _curve(spark: SparkSession, valid: DataFrame, forest: ml.Forest, features: list[str]) -> pd.DataFrame:
-    """Validation AUC after every round, from per-round margin counts combined inside each task."""
-    parts = ml.round_margin_counts(valid, forest, features, LABEL)
+def _learning_curve(valid: DataFrame, forest: ml.Forest, features: list[str],
+                    params: ml.BoostParams) -> tuple[pd.DataFrame, int, int]:
+    """Validation AUC by round up to where the patience rule stops, the best round and the last.
+
+    Rounds are evaluated in blocks that double in size, so later rounds than those of the deciding block cost nothing.
+    Without patience every round is kept and there is no curve.
+    """
+    total = min(forest.rounds, params.max_rounds)
+    curve = pd.DataFrame({"round": pd.Series(dtype="int32"), "valid_auc": pd.Series(dtype="float64")})
+    if not params.patience:
+        return curve, total, total
+    low, high = 0, min(total, 2 * params.patience)
+    while True:
+        curve = pd.concat([curve, _round_aucs(valid, forest, features, low, high)], ignore_index=True)
+        aucs = [None if pd.isna(a) else float(a) for a in curve["valid_auc"]]
+        best, last = ml.patience_curve(aucs, params.patience, total)
+        if last < high or last - best >= params.patience or high >= total:
+            return curve[curve["round"] <= last], best, last
+        low, high = high, min(total, 2 * high)
+
+
+def _round_aucs(valid: DataFrame, forest: ml.Forest, features: list[str], low: int, high: int) -> pd.DataFrame:
+    """Validation AUC after each round above ``low`` up to ``high``, from margin counts combined inside each task."""
+    parts = ml.round_margin_counts(valid, forest, features, LABEL, low, high)
     counts = (parts.groupBy("round", F.col("margin").alias("propensity_score"))
               .agg(F.sum("rows").alias("rows"), F.sum("pos").alias("pos"))
               .withColumn("neg", F.col("rows") - F.col("pos")).persist())
     auc = ev.auc_from_cumulative(ev.descending_cumulative(counts, ["round"]), ["round"])
-    return auc.select("round", F.col("auc").alias("valid_auc")).toPandas().sort_values("round").reset_index(drop=True)
+    found = auc.select("round", F.col("auc").alias("valid_auc")).toPandas().sort_values("round")
+    counts.unpersist()
+    return found
 
 
-def fit_boosted_job(spark: SparkSession, tables_dir: str, params: ml.BoostParams, tag: str) -> BoostedFit:
+def fit_boosted_job(spark: SparkSession, tables_dir: str, params: ml.BoostParams, tag: str,
+                    refit: bool = False) -> BoostedFit:
     """Fit (or reload) boosted trees on train rows and apply the validation patience rule.
 
     The raw fit is saved before the learning curve is computed, so a job that
-    stops after fitting resumes without fitting again.
+    stops after fitting resumes without fitting again.  ``refit`` trains anew
+    even if the store has a model of the same data and parameters.
     """
-    path = workspace(spark, "models", tag, _fingerprint(tables_dir, params, tag))
+    key = _fingerprint(spark, tables_dir, params, tag) + (f"-{uuid.uuid4().hex[:8]}" if refit else "")
+    path = workspace(spark, "models", tag, key)
     ft = feature_table(spark, tables_dir).persist()
     valid = ft.where(F.col("split") == "valid")
     if ml.model_exists(path):
@@ -90,21 +116,18 @@ def fit_boosted_job(spark: SparkSession, tables_dir: str, params: ml.BoostParams
         model, seconds = ml.fit_boosted(ft.where(F.col("split") == "train"), FEATURES, params)
         ml.save_model(model, tmp, FEATURES, {"train_seconds": seconds})
     forest = ml.read_forest(spark, ml.gbt_stage_path(tmp, model))
-    curve = _curve(spark, valid, forest, FEATURES)
-    aucs = [None if pd.isna(a) else float(a) for a in curve["valid_auc"]]
-    best, last = ml.patience_curve(aucs, params.patience, params.max_rounds)
-    curve = curve[curve["round"] <= last].reset_index(drop=True)
+    curve, best, last = _learning_curve(valid, forest, FEATURES, params)
     version = next_version(spark, tables_dir)
     ml.save_model(model, path, FEATURES, {"best_round": best, "last_round": last, "train_seconds": seconds,
                                           "version": version, "params": params.key()})
-    spark.createDataFrame(curve).write.mode("overwrite").parquet(os.path.join(path, "curve"))
+    spark.createDataFrame(curve, "round int, valid_auc double").write.mode("overwrite").parquet(os.path.join(path, "curve"))
     model = PipelineModel.load(os.path.join(path, "model"))
     forest = ml.read_forest(spark, ml.gbt_stage_path(path, model))
     return BoostedFit(path, model, forest, FEATURES, best, last, curve, seconds, version)
 
 
-def champion(spark: SparkSession, tables_dir: str) -> BoostedFit:
-    return fit_boosted_job(spark, tables_dir, ml.CHAMPION, "champion")
+def champion(spark: SparkSession, tables_dir: str, refit: bool = False) -> BoostedFit:
+    return fit_boosted_job(spark, tables_dir, ml.CHAMPION, "champion", refit)
 
 
 def score_with(fit: BoostedFit, df: DataFrame, keys: list[str], out: str = "score") -> DataFrame:
@@ -188,7 +211,7 @@ def score_customer_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_with(fit, ft, ["customer_id"], "propensity_score")
     out = scored.select("customer_id", F.lit(CHAMPION_MODEL).alias("model_name"),
                         F.lit(fit.version).alias("model_version"), "propensity_score")
-    path = workspace(spark, "scores")
+    path = tables_workspace(spark, tables_dir, "scores")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model_name", "model_version").parquet(path))
     back = spark.read.parquet(path).where(
@@ -227,7 +250,7 @@ def challenger_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Saves both models, writes both models' valid scores and the leaderboard.
     """
-    root = workspace(spark, "challengers")
+    root = tables_workspace(spark, tables_dir, "challengers")
     lr_model, lr_seconds, z = _logistic(spark, tables_dir)
     ml.save_model(lr_model, os.path.join(root, "logistic_regression"), FEATURES)
     gbt = challenger(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -73,6 +74,13 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def tables_workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The part of the workspace that belongs to one folder of input tables, so that jobs over others never mix with it."""
+    source = tables_dir.rstrip("/")
+    key = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    return workspace(spark, "tables", key, *parts)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+import zlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.operators.ordering import positions
 from cardlens.schema import FEATURES
+from cardlens.sources.sinks import overwrite_partitions
 
 # Client time text accepted as an event time: date, 'T' or space, time, up to six
 # fractional digits, optional trailing 'Z'.
@@ -15,6 +19,9 @@ TS_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
 CAPTURE_COLUMNS = ["capture_id", "received_at", "event_time", *FEATURES, "prediction", "propensity_score",
                    "model_version"]
 
+#: Columns of the capture log beside its features.
+LOG_COLUMNS = ["capture_id", "received_at", "ts_text", "prediction", "propensity_score", "model_version", "day"]
+
 
 def event_time(ts_text: str = "ts_text", fallback: str = "received_at") -> F.Column:
     """ts_text read as UTC when it is a valid calendar time in the accepted forms, else the fallback."""
@@ -61,9 +68,34 @@ def with_position(rows: DataFrame, bounded: bool = True) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(w).cast("long"))
 
 
-def append_captures(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Appends records whose columns may differ from the log's; absent columns become null."""
-    return log.unionByName(batch, allowMissingColumns=True)
+def log_column(key: str) -> str:
+    """The capture log's column for a feature key.
+
+    Keys may differ in case or spaces alone, or be named like another column; those get a checksum as suffix.
+    """
+    if re.fullmatch("[a-z][a-z0-9_]*", key) and key not in LOG_COLUMNS:
+        return key
+    return f"{re.sub('[^a-z0-9]+', '_', key.lower())}_{zlib.crc32(key.encode()):08x}"
+
+
+def append_captures(batch: DataFrame, path: str) -> DataFrame:
+    """Append captures to the log at ``path`` with one column for each key of their feature maps.
+
+    The log is split by day of arrival; days that it already has are replaced, so a repeated batch adds nothing twice.
+    Returns for each key (``feature``) the first day on which it appears in this batch and the number of such days.
+    """
+    dated = batch.withColumn("day", F.to_date("received_at"))
+    keys = (dated.select("day", F.explode(F.map_keys("features")).alias("feature")).distinct()
+            .groupBy("feature").agg(F.min("day").alias("first_day"), F.count(F.lit(1)).alias("batches")))
+    names = sorted(r["feature"] for r in keys.select("feature").collect())
+    values = [F.try_element_at("features", F.lit(k)).cast("double").alias(log_column(k)) for k in names]
+    overwrite_partitions(dated.select(*[c for c in batch.columns if c != "features"], "day", *values), path, ["day"])
+    return keys
+
+
+def read_capture_log(spark: SparkSession, path: str) -> DataFrame:
+    """The capture log with every column that any of its days has; null where a day lacks it."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def apply_retention(df: DataFrame, ts: str, max_rows: int | None = None, max_age: str | None = None,

@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from cardlens.operators import models as ml
 from cardlens.operators import telemetry as tm
+from cardlens.plans import lifecycle, monitoring, training
 from cardlens.plans.evaluation import latest_stages
 from cardlens.plans.monitoring import retrain_decision_from
 
@@ -37,3 +42,39 @@ def test_retrain_decision_rules():
     assert retrain_decision_from(dict(ok, drift_share=0.0), force=True) == (True, "forced")
     assert retrain_decision_from({"status": "not_ready", "drift_share": None, "drift_detected": None}) == \
         (False, "not_ready")
+
+
+@pytest.fixture
+def small_champion(monkeypatch):
+    monkeypatch.setattr(ml, "CHAMPION", ml.BoostParams(max_rounds=6, depth=2, learning_rate=0.3, min_rows_per_leaf=5, patience=2))
+
+
+def test_retraining_promotes_again_and_respects_withdrawn_versions(spark, data_root, small_champion, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    first = lifecycle.train_and_register(spark, tables).first()
+    assert first.new_version == "5" and lifecycle.train_and_register(spark, tables).first() == first
+    assert lifecycle.serving_version_now(spark, tables) == "5"
+
+    drifted = spark.createDataFrame([("ok", True, 0.5, 8, 16, [], {}, 100, 500)], monitoring.RESULT_SCHEMA)
+    monkeypatch.setattr(monitoring, "drift_analysis", lambda *_: drifted)
+    # The same data give a model as good as the serving one, so each retraining is promoted.
+    for version in ("6", "7"):
+        row = lifecycle.retrain_on_drift(spark, tables).first()
+        assert (row.retrain, row.promoted, row.serving_version) == (True, True, version)
+    stages = {r.version: r.current_stage for r in latest_stages(
+        lifecycle.registry_events(spark, tables).where("model_name = 'card_uptake_gbt'")).collect()}
+    assert [stages[v] for v in "567"] == ["Archived", "Archived", "Production"]
+    other_tables = lifecycle.registry_events(spark, f"{data_root}/sf0.01")
+    assert other_tables.where("version = '5'").isEmpty()
+
+
+def test_learning_curve_stops_with_patience(spark, data_root, monkeypatch):
+    from cardlens.plans.features import feature_table
+    from cardlens.schema import FEATURES
+    params = ml.BoostParams(max_rounds=16, depth=2, learning_rate=0.5, min_rows_per_leaf=5, patience=2)
+    fit = training.fit_boosted_job(spark, f"{data_root}/sf0.001", params, "curve-test")
+    valid = feature_table(spark, f"{data_root}/sf0.001").where(F.col("split") == "valid")
+    whole = training._round_aucs(valid, fit.forest, FEATURES, 0, fit.forest.rounds)
+    best, last = ml.patience_curve(whole["valid_auc"].tolist(), 2, 16)
+    assert (fit.best_round, fit.last_round) == (best, last)
+    assert fit.curve["valid_auc"].tolist() == whole["valid_auc"].tolist()[:last]

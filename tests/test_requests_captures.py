@@ -60,12 +60,22 @@ def test_first_delivery_and_newest(spark):
     assert F is not None
 
 
-def test_append_with_missing_columns_and_retention(spark):
-    t = dt.datetime(2026, 6, 1)
-    log = spark.createDataFrame([(1, t, 0.5)], "capture_id bigint, received_at timestamp, prediction double")
-    batch = spark.createDataFrame([(2, t + dt.timedelta(days=40))], "capture_id bigint, received_at timestamp")
-    both = cp.append_captures(log, batch)
-    assert both.count() == 2 and both.where("capture_id = 2").first().prediction is None
+def test_append_with_missing_columns_and_retention(spark, tmp_path):
+    t, path = dt.datetime(2026, 6, 1), str(tmp_path / "log")
+    schema = "capture_id bigint, received_at timestamp, prediction double, features map<string,double>"
+    first = spark.createDataFrame([(1, t, 0.5, {"age": 30.0, "Age": 31.0, "day": 2.0})], schema)
+    second = spark.createDataFrame([(2, t + dt.timedelta(days=40), None, {"new key": 4.0, "age": None})], schema)
+    cp.append_captures(first, path)
+    keys = {r.feature: (r.first_day, r.batches) for r in cp.append_captures(second, path).collect()}
+    assert keys == {"new key": (dt.date(2026, 7, 11), 1), "age": (dt.date(2026, 7, 11), 1)}
+    cp.append_captures(second, path)
+    both = cp.read_capture_log(spark, path)
+    rows = {r.capture_id: r for r in both.collect()}
+    assert both.count() == 2 and rows[1].age == 30.0 and rows[2].age is None and rows[1].prediction == 0.5
+    column = cp.log_column
+    assert len({column(k) for k in ("age", "Age", "age ", "day")} | {"day"}) == 5
+    assert rows[1][column("Age")] == 31.0 and rows[1][column("day")] == 2.0 and rows[1][column("new key")] is None
+    assert rows[2][column("new key")] == 4.0
     assert cp.apply_retention(both, "received_at", max_age="30 days").count() == 1
     assert cp.apply_retention(both, "received_at", max_rows=0).count() == 0
     assert cp.apply_retention(both, "received_at", max_rows=1, key="capture_id").first().capture_id == 2
