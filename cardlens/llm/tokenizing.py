@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ REMEMBERED = 1 << 19
 _FIRST = "\uffff"
 _WIDE_GAP = re.compile(r" (?=\s|$)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Runs that pre-tokenization always keeps apart: letters with the space before them, ASCII punctuation without the
+#: apostrophe, single line ends.
+_RUNS = re.compile(r" ?[^\W\d_]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 
 
 class _Places(dict):
@@ -25,6 +29,17 @@ class _Places(dict):
         return place
 
 
+class _Symbols(dict):
+    """Maps characters to the symbols that stand for their bytes in the vocabulary."""
+
+    def __init__(self, split):
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        symbols = self[code] = "".join(part for part, _ in self.split(chr(code)))
+        return symbols
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, but each distinct chunk only once.
 
@@ -40,24 +55,55 @@ class TextEncoder:
         # The tokenizer's own steps; a whole encoding also tracks offsets and masks, which cost more than the ids.
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.symbols = _Symbols(self.split)
         self._forget()
 
     def _forget(self) -> None:
         self.places = _Places()
+        self.runs: dict[str, bytes] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.bounds = np.zeros(1 << 16, np.int64)
         self.known = 0
 
+    def _ids(self, chunk: str) -> bytes:
+        """The ids of a chunk as 32-bit numbers; bytes, unlike lists, cost the garbage collector nothing.
+
+        Invented and rare words end in all kinds of punctuation, so runs are remembered too.
+        """
+        runs = _RUNS.findall(chunk)
+        if sum(map(len, runs)) != len(chunk):
+            return self._split_ids(chunk)
+        found = b""
+        for run in runs:
+            ids = self.runs.get(run)
+            if ids is None:
+                word = self.normalize(run)
+                if word.lstrip(" ").isalpha():
+                    # Letters alone are one part, so the costly splitting can be left out.
+                    ids = array("i", [token.id for token in self.merge(word.translate(self.symbols))]).tobytes()
+                elif run[-1].isalnum():
+                    # Letters that turn into something else may join what follows.
+                    return self._split_ids(chunk)
+                else:
+                    ids = self._split_ids(run)
+                self.runs[run] = ids
+            found += ids
+        return found
+
+    def _split_ids(self, text: str) -> bytes:
+        parts = self.split(self.normalize(text))
+        return array("i", [token.id for part, _ in parts for token in self.merge(part)]).tobytes()
+
     def _learn(self) -> None:
         new = self._latest(len(self.places) - self.known)
         chunks = [k[1:] if k.startswith(_FIRST) else " " + k for k in new]
-        found = [[token.id for part, _ in self.split(self.normalize(c)) for token in self.merge(part)] for c in chunks]
-        ends = np.cumsum([len(i) for i in found]) + self.bounds[self.known]
+        found = [self._ids(c) for c in chunks]
+        ends = np.cumsum([len(i) // 4 for i in found]) + self.bounds[self.known]
         while len(self.bounds) < len(self.places) + 1:
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.bounds[self.known]:ends[-1]] = np.fromiter((t for i in found for t in i), np.int32)
+        self.ids[self.bounds[self.known]:ends[-1]] = np.frombuffer(b"".join(found), np.int32)
         self.bounds[self.known + 1:len(self.places) + 1] = ends
         self.known = len(self.places)
 

@@ -18,7 +18,8 @@ def test_encoder_equals_the_tokenizer(odd_rows, name):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(FOLDER, name))
     plain.encode_special_tokens = True
-    texts = [r[1] or "" for r in odd_rows] + ["a  b", " lead", "tail ", "a \n b", "it's  they're 12 345,x", "x<|endoftext|> y", "\x1c a \x85 b"]
+    texts = [r[1] or "" for r in odd_rows] + ["a  b", " lead", "tail ", "a \n b", "it's  they're 12 345,x", "x<|endoftext|> y", "\x1c a \x85 b",
+        "a.\n\nb", "a\nb\n\n\nc", "x½ y²z", "İ, İ.", "e\u0301a.b", "don't. I'll", "ΣΑΣ.", "中文。中文.", "a_b-c$$$"]
     encoder = TextEncoder(read_tokenizer(os.path.join(FOLDER, name)))
     for _ in range(2):
         ids, counts = encoder.encode(texts)
