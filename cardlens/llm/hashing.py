@@ -44,9 +44,10 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``max_bytes`` (a longer text is a run of its own).
 
+    The default keeps the arrays made from a run inside the processor's cache.
     Yields first row, last row (exclusive), the bytes and the text offsets in them.  Null texts are empty.
     """
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -106,6 +107,12 @@ def join_hashes(parts: list[np.ndarray]) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for many 64-bit hashes a plain sort is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def shingle_sets(words: np.ndarray, text: np.ndarray, n_texts: int, k: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the k-word shingles of every text.
 
@@ -118,7 +125,7 @@ def shingle_sets(words: np.ndarray, text: np.ndarray, n_texts: int, k: int) -> l
     sets = []
     for count, end in zip(counts.tolist(), ends.tolist()):
         if count >= k:
-            sets.append(np.unique(windows[end - count:end - k + 1]))
+            sets.append(distinct(windows[end - count:end - k + 1]))
         elif count:
             sets.append(join_hashes([words[i:i + 1] for i in range(end - count, end)]))
         else:
@@ -153,3 +160,18 @@ def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
         return False
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> np.ndarray:
+    """``jaccard_at_least`` for ``n`` pairs at once.
+
+    Each side has the hashes of all its sets and the pair that each belongs to; hashes may repeat.  A pair's number takes
+    the place of the lowest bits of the hashes, so that one sort does for all pairs.
+    """
+    bits = _U(64 - n.bit_length())
+    a, b = (distinct((pair.astype(np.uint64) << bits) | (values >> (_U(64) - bits))) for values, pair in (a, b))
+    both = np.concatenate([a, b])
+    both.sort()
+    both = both[1:][both[1:] == both[:-1]]
+    n_a, n_b, n_both = (np.bincount((x >> bits).astype(np.int64), minlength=n) for x in (a, b, both))
+    return (n_a > 0) & (n_b > 0) & (100 * n_both >= percent * (n_a + n_b - n_both))

@@ -41,7 +41,7 @@ def _ngrams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
     """
     for low, high, data, offsets in hashing.text_blocks(column):
         breaks = np.flatnonzero(data == 10) + 1
-        cuts = np.unique(np.concatenate([offsets, breaks]))
+        cuts = hashing.distinct(np.concatenate([offsets, breaks]))
         words, line = hashing.word_hashes(data, cuts, hashing.ALPHANUMERIC)
         if not len(words):
             yield high - low, line, line, line, words

@@ -30,7 +30,7 @@ def _contexts(column: pa.Array, length: int) -> Iterator[tuple]:
     context, its number of windows, its key and a hash of its content.
     """
     span = length - GRAM + 1
-    for low, _, data, offsets in hashing.text_blocks(column):
+    for low, _, data, offsets in hashing.text_blocks(column, 1 << 20):
         if len(data) < length:
             continue
         at = np.arange(len(data) - GRAM + 1)
@@ -97,7 +97,7 @@ def _compare_neighbours():
             again = batch.filter(pc.or_(pa.array(copy[old:]), batch.column("is_copy")))
             yield again.select(["doc", "version", "start", "end"]).append_column("content", pa.nulls(len(again), pa.int64()))
             meet = np.flatnonzero(new & same_key)
-            shared = np.unique(np.concatenate([content[meet], content[meet - 1]]))
+            shared = hashing.distinct(np.concatenate([content[meet], content[meet - 1]]))
             nothing = pa.nulls(len(shared), pa.int64())
             yield pa.RecordBatch.from_arrays([nothing] * 4 + [pa.array(shared)], ["doc", "version", "start", "end", "content"])
     return compare
