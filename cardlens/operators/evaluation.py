@@ -162,19 +162,25 @@ def lift_at_k(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str
     return _unkeyed(lift_from_cumulative(scored, cum, by, k, score, label, key), _added)
 
 
-def evaluate(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,
-             label: str = LABEL, key: str = "customer_id") -> DataFrame:
-    """Rows, positives, AUC, KS and lift at k per group, rounded half to even to 6 places.
+def ranking_metrics(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,
+                    label: str = LABEL, key: str = "customer_id") -> DataFrame:
+    """Rows, positives, AUC, KS and lift at k per group.
 
     The three metrics share one set of score counts and one descending ordering.
     """
-    scored, by, _added = _keyed(scored, by)
     by = list(by)
     cum = descending_cumulative(score_counts(scored, by, score, label), by, score)
     auc = auc_from_cumulative(cum, by)
     ks = ks_from_cumulative(cum, by, score)
     lift = lift_from_cumulative(scored, cum, by, k, score, label, key)
-    out = auc.join(ks, by, "left").join(lift.select(*by, "lift"), by, "left")
+    return auc.join(ks, by, "left").join(lift.select(*by, "lift"), by, "left")
+
+
+def evaluate(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,
+             label: str = LABEL, key: str = "customer_id") -> DataFrame:
+    """``ranking_metrics`` with AUC, KS and lift rounded half to even to 6 places."""
+    scored, by, _added = _keyed(scored, by)
+    out = ranking_metrics(scored, by, k, score, label, key)
     return _unkeyed(out.select(*by, "rows", "positives", bround6("auc").alias("auc"), bround6("ks").alias("ks"),
                       bround6("lift").alias(f"lift_at_{int(round(k * 100))}")), _added)
 

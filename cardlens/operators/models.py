@@ -86,6 +86,38 @@ def fit_logistic(train: DataFrame, features: Sequence[str], max_iter: int = 500)
     return model, seconds
 
 
+def exact_logistic(data: DataFrame, features: Sequence[str], weights: np.ndarray, label: str = "target",
+                   tolerance: float = 1e-10, max_steps: int = 50) -> np.ndarray:
+    """Newton steps from ``weights`` (the intercept last) to the minimum that ``fit_logistic`` approaches.
+
+    Tasks sum the gradient and the curvature over their rows; only these sums, whose number depends on the features
+    alone, leave the tasks.
+    """
+    ship_package(data.sparkSession)
+    n = len(features) + 1
+
+    def sums(at: np.ndarray):
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros((n + 1, n))
+            for rows in batches:
+                x = np.column_stack([rows[list(features)].to_numpy(float), np.ones(len(rows))])
+                p = 1 / (1 + np.exp(-np.clip(x @ at, -700, 700)))
+                total[0] += (p - rows[label].to_numpy(float)) @ x
+                total[1:] += (x * (p * (1 - p))[:, None]).T @ x
+            yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
+        return add
+
+    penalty = np.append(np.ones(n - 1), 0.0)
+    for _ in range(max_steps):
+        found = data.select(*features, label).mapInPandas(sums(weights), "at int, value double").groupBy("at").agg(F.sum("value").alias("value"))
+        total = found.toPandas().sort_values("at")["value"].to_numpy().reshape(n + 1, n)
+        step = np.linalg.solve(total[1:] + np.diag(penalty), total[0] + penalty * weights)
+        weights = weights - step
+        if np.abs(step).max() < tolerance:
+            return weights
+    raise RuntimeError(f"No minimum found in {max_steps} steps")
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Adds the model's probability of class 1."""
     scored = model.transform(df)

@@ -13,6 +13,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -245,6 +246,22 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", "split", "score")
 
 
+def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact coefficients of the logistic baseline on the standardized scale, with each feature's mean and scale."""
+    train = feature_table(spark, tables_dir).where(F.col("split") == "train").persist()
+    if train.select(LABEL).distinct().count() < 2:
+        raise ValueError("The training rows need both classes")
+    scales = train.agg(*[F.struct(F.avg(f), F.stddev_pop(f)).alias(f) for f in FEATURES]).first()
+    z = standardize(train, train, FEATURES).persist()
+    fitted = ml.fit_logistic(z, FEATURES)[0].stages[-1]
+    weights = ml.exact_logistic(z, FEATURES, np.append(fitted.coefficients.toArray(), fitted.intercept), LABEL)
+    z.unpersist()
+    train.unpersist()
+    rows = [(f, float(w), scales[f][0], scales[f][1] or 1.0) for f, w in zip(FEATURES, weights)]
+    return spark.createDataFrame([*rows, ("intercept", float(weights[-1]), None, None)],
+                                 "feature string, coefficient double, mean double, scale double")
+
+
 def challenger_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic baseline and boosted challenger ranked by valid AUC, with KS, lift and fit time.
 
