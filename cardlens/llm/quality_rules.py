@@ -22,6 +22,7 @@ RULES = {
     "repeated_word_share": [0.2, 0.18, 0.16, 0.14, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04],
     "word_length": [40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 14.0, 13.0, 12.0, 11.0],
 }
+REPEAT_RULES = ["repeated_line_share", "repeated_word_share"]
 
 
 def _let(value: Column, use) -> Column:
@@ -103,7 +104,7 @@ def binomial_at_most(k: Column, n: Column, rate: float) -> Column:
 
 
 def certify_cutoffs(holdout: DataFrame, false_rejections: float = 0.02, error: float = 0.05) -> DataFrame:
-    """The strictest safe cutoff of each rule and stratum.
+    """The strictest safe cutoffs of each stratum.
 
     ``holdout`` has a row for each good document that people labelled:
     ``stratum`` and one column for each rule in ``RULES``.  Returns
@@ -111,29 +112,47 @@ def certify_cutoffs(holdout: DataFrame, false_rejections: float = 0.02, error: f
     returned cutoffs hold at once: in each stratum, all rules together
     reject at most a share ``false_rejections`` of good documents.
 
-    The allowed share is split evenly between the rules.  A cutoff is safe
-    if so few rejections among the labelled documents would be too unlikely
-    at a higher true share (exact binomial test).  The error is split
-    between rules and strata (Bonferroni); within a rule, cutoffs are tested
-    from mild to strict up to the first that fails (fixed-sequence testing),
-    which needs no further correction.  Strata with too few labelled
-    documents for any proof get no cutoff.
+    Cutoffs are safe if so few rejections among the labelled documents would
+    be too unlikely at a higher true share (exact binomial test).  All rules
+    are tested together from mild to strict up to the first step that fails
+    (fixed-sequence testing), against the whole allowed share.  The rules on
+    repeats come last, as the base rules already reject heavy repeats.
+    About 220 labelled documents in each of four strata suffice.
+
+    One rule that many good documents break would hold back all others.  A
+    tenth of the error therefore goes to tests of each rule by itself, with
+    an even part of the allowed share; a stratum takes their cutoffs where
+    they are stricter on the whole.  The error is split between the strata
+    that have enough labelled documents for any proof (Bonferroni); the
+    others get no cutoff.
     """
-    share = false_rejections / len(RULES)
-    passed = lambda name, cutoffs: F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda c: F.col(name) >= c))
-    reached = [F.struct(F.lit(name).alias("rule"), passed(name, cutoffs).alias("level")) for name, cutoffs in RULES.items()]
+    passed = lambda name: F.size(F.filter(F.array(*map(F.lit, RULES[name])), lambda c: F.col(name) >= c))
+    highest = lambda names: F.greatest(*map(passed, names))
+    first, last = [r for r in RULES if r not in REPEAT_RULES], REPEAT_RULES
+    shifted = lambda level: F.when(level > 0, level + 10).otherwise(0)
+    together = F.when(highest(first) > 0, highest(first) + 10).otherwise(highest(last))
+    reached = [F.struct(F.lit("together").alias("rule"), together.alias("level")),
+               *[F.struct(F.lit(name).alias("rule"), shifted(passed(name)).alias("level")) for name in RULES]]
     levels = (holdout.select("stratum", F.explode(F.array(*reached)).alias("r"))
-              .groupBy("stratum", F.col("r.rule").alias("rule")).pivot("r.level", list(range(11))).count().na.fill(0))
-    # The strictest cutoff is reached by every document of level 1 or more, the mildest only by those of level 10.
-    rejected = lambda level: sum((F.col(str(i)) for i in range(level + 1, 11)), F.col(str(level)))
-    tests = F.array(*[F.struct(F.lit(at).alias("at"), rejected(11 - at).alias("k")) for at in range(1, 11)])
-    strata = levels.select("stratum").distinct().agg(F.count("*").alias("strata"))
+              .groupBy("stratum", F.col("r.rule").alias("rule")).pivot("r.level", list(range(21))).count().na.fill(0))
+    # The strictest step rejects every document of level 1 or more, the mildest only those of level 20.
+    rejected = lambda level: sum((F.col(str(i)) for i in range(level + 1, 21)), F.col(str(level)))
+    tests = F.array(*[F.struct(F.lit(at).alias("at"), rejected(21 - at).alias("k")) for at in range(1, 21)])
+    provable = F.pow(F.lit(1 - false_rejections), rejected(0)) <= 0.9 * error
+    strata = levels.where("rule = 'together'").agg(F.greatest(F.count_if(provable), F.lit(1)).alias("strata"))
+    chance = lambda share: binomial_at_most(F.col("test.k"), F.col("n"), share) * F.col("strata")
     tried = (levels.select("stratum", "rule", rejected(0).alias("n"), F.explode(tests).alias("test")).crossJoin(F.broadcast(strata))
-             .withColumn("safe", binomial_at_most(F.col("test.k"), F.col("n"), share) <= F.lit(error / len(RULES)) / F.col("strata")))
-    grid = F.create_map(*[x for name, cutoffs in RULES.items() for x in (F.lit(name), F.array(*map(F.lit, cutoffs)))])
+             .withColumn("safe", F.when(F.col("rule") == "together", chance(false_rejections) <= 0.9 * error)
+                         .otherwise(chance(false_rejections / len(RULES)) <= 0.1 * error / len(RULES))))
     so_far = Window.partitionBy("stratum", "rule").orderBy("test.at")
-    return (tried.withColumn("all_safe", F.min("safe").over(so_far)).where("all_safe").groupBy("stratum", "rule")
-            .agg(F.max("test.at").alias("at")).select("stratum", "rule", F.element_at(grid[F.col("rule")], F.col("at")).alias("cutoff")))
+    safe = (tried.withColumn("all_safe", F.min("safe").over(so_far)).where("all_safe").groupBy("stratum", "rule")
+            .agg(F.max("test.at").alias("at")).groupBy("stratum").pivot("rule", ["together", *RULES]).agg(F.max("at")).na.fill(0))
+    joint = {r: F.greatest(F.col("together") - 10, F.lit(0)) if r in last else F.least("together", F.lit(10)) for r in RULES}
+    alone = {r: F.least(r, F.lit(10)) for r in RULES}
+    stricter = sum(alone.values(), F.lit(0)) > sum(joint.values(), F.lit(0))
+    chosen = [F.struct(F.lit(r).alias("rule"), F.get(F.array(*map(F.lit, RULES[r])), F.when(stricter, alone[r]).otherwise(joint[r]) - 1)
+                       .alias("cutoff")) for r in RULES]
+    return safe.select("stratum", F.explode(F.array(*chosen)).alias("c")).select("stratum", "c.*").where("cutoff is not null")
 
 
 def _fails(cutoffs: list) -> Column:

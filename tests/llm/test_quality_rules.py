@@ -48,13 +48,23 @@ def test_binomial_probability(spark):
 def test_cutoffs_are_strict_where_proven_and_absent_elsewhere(spark):
     clean = {name: 0.0 for name in RULES}
     rows = [("en", *({**clean, "symbol_share": 0.3 if i % 10 == 0 else 0.01}.values())) for i in range(20_000)]
-    rows += [("rare", *clean.values())] * 300
+    rows += [("small", *clean.values())] * 300 + [("rare", *clean.values())] * 150
     found = certify_cutoffs(spark.createDataFrame(rows, ["stratum", *RULES])).collect()
     cutoffs = {(r["stratum"], r["rule"]): r["cutoff"] for r in found}
     assert cutoffs["en", "symbol_share"] == 0.35 and cutoffs["en", "exclamation_share"] == 0.05
+    assert {r: c for (s, r), c in cutoffs.items() if s == "small"} == {r: c[-1] for r, c in RULES.items()}
     assert not any(s == "rare" for s, _ in cutoffs)
 
 
+def test_rules_together_reject_no_more_than_allowed(spark):
+    clean = {name: 0.0 for name in RULES}
+    names = list(RULES)
+    # Each rule alone would reject 1% of these documents at its strictest cutoff, all together 6%.
+    rows = [("en", *({**clean, names[i % 100]: RULES[names[i % 100]][-1]} if i % 100 < len(names) else clean).values()) for i in range(3000)]
+    cutoffs = {r["rule"]: r["cutoff"] for r in certify_cutoffs(spark.createDataFrame(rows, ["stratum", *RULES])).collect()}
+    assert cutoffs and sum(any(row[1 + names.index(r)] >= c for r, c in cutoffs.items()) for row in rows) <= 0.02 * len(rows)
+
+
 def test_junk_goes_and_good_documents_stay(spark):
     good = " ".join(f"word{i}" for i in range(30))
     rows = [(i, f"{good} own{i}", "en", i) for i in range(6000)]
