@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import find_contamination
-from cardlens.llm.line_dedup import deduplicate_lines
+from cardlens.llm.line_dedup import MIN_CHARS, deduplicate_lines
 from cardlens.llm.near_dedup import near_duplicates
 from cardlens.llm.packing import pack_documents
 from cardlens.llm.quality_rules import good_documents
@@ -29,12 +29,18 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document has; those with no text left go."""
-    found = deduplicate_lines(docs)
-    emptied = (F.col("n_removed_lines") > 0) & (F.trim("text") == "")
+    """Documents without the lines that an earlier document has; those of which only a fragment is left go.
+
+    A fragment has nothing but lines too short to be compared, and less text than was removed.  A text made mostly of
+    short lines, such as a poem, therefore stays when its one long line is a repeat.
+    """
+    full = F.char_length("text").alias("full_chars")
+    found = deduplicate_lines(docs.select("*", full))
+    only_short = ~F.col("text").rlike(rf"[^\n]{{{MIN_CHARS}}}")
+    fragment = (F.col("n_removed_lines") > 0) & only_short & (2 * F.char_length(F.trim("text")) < F.col("full_chars"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
+    return found.where(~F.coalesce(fragment, F.lit(False))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
