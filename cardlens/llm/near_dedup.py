@@ -89,7 +89,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = linked.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").cast("int").alias("size"),
                                          F.any_value("keys").alias("keys"))
     rows = stage(classes.select(F.explode("keys").alias("key"), F.col("first_id").alias("node"), "size"), "forest")
-    pairs = stage(neighbour_pairs(rows, 1 + 4 * SHALLOWEST, WIDTH, percent), "candidates")
+    pairs = stage(neighbour_pairs(rows, 1 + 4 * SHALLOWEST, WIDTH, percent).where("a < b"), "candidates")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = stage(docs.join(named, "doc_id", "left_semi").distinct(), "candidate-texts")

@@ -19,9 +19,10 @@ def _keys(column: pa.Array, shared: int) -> np.ndarray:
 
 
 def _scan(shared: int, width: int, percent: int):
-    """Pair each row with the ``width`` rows before it that start with the same ``shared`` bytes."""
+    """Pair each row with the ``width`` rows before it that start with the same ``shared`` bytes, and with itself if there
+    are more such rows, before it or after it, or if it lies at the edge of a task."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, head = None, width + 1
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -32,7 +33,8 @@ def _scan(shared: int, width: int, percent: int):
             new = np.ones(len(node), bool)
             new[1:] = (node[1:] != node[:-1]) | (keys[1:] != keys[:-1]).any(axis=1)
             keys, node, size = keys[new], node[new], size[new]
-            left, right = [], []
+            left, right = [node[old:old + head]], [node[old:old + head]]
+            head = max(0, head - len(node) + old)
             for step in range(1, min(width, len(node) - 1) + 1):
                 low = max(0, old - step)
                 a, b = size[low:-step].astype(np.int64), size[low + step:].astype(np.int64)
@@ -41,16 +43,25 @@ def _scan(shared: int, width: int, percent: int):
                 found = np.flatnonzero(near) + low
                 left.append(node[found])
                 right.append(node[found + step])
-            last = keys[-width:].copy(), node[-width:].copy(), size[-width:].copy()
-            if left:
-                x, y = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            if len(node) > width + 1:
+                low = max(0, old - width - 1)
+                found = np.flatnonzero((keys[low:-width - 1] == keys[low + width + 1:]).all(axis=1)) + low
+                left += [node[found], node[found + width + 1]]
+                right += left[-2:]
+            last = keys[-width - 1:].copy(), node[-width - 1:].copy(), size[-width - 1:].copy()
+            x, y = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+        if last is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(last[1])] * 2, ["a", "b"])
     return scan
 
 
 def neighbour_pairs(rows: DataFrame, shared: int, width: int, percent: int = 0) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of nodes that stand close together when all rows are sorted by key.
 
+    A pair of a node with itself says that more rows than ``width`` have its
+    first key bytes, so that some of them were not paired with it.
+
     ``rows`` has ``key`` (a long, or binary of one fixed length), ``node``
     (long) and, if ``percent`` is given, ``size`` (int).  Each row is paired
     with at most ``width`` rows before it that have the first ``shared`` key
@@ -63,4 +74,4 @@ def neighbour_pairs(rows: DataFrame, shared: int, width: int, percent: int = 0)
                .sortWithinPartitions("key", "node"))
     if not percent:
         ordered = ordered.withColumn("size", F.lit(1))
-    return ordered.mapInArrow(_scan(shared, width, percent), "a long, b long").where("a < b").distinct()
+    return ordered.mapInArrow(_scan(shared, width, percent), "a long, b long").distinct()
