@@ -13,28 +13,24 @@ from pyspark.sql import functions as F
 from cardlens.llm import hashing
 from cardlens.llm.components import connected_components
 from cardlens.llm.neighbours import neighbour_pairs
+from cardlens.llm.prefix_join import pairs_between_groups
 from cardlens.llm.storage import stage
+from cardlens.llm.word_links import confirmed_links, merged_groups, texts_of, with_group, word_sets
 from cardlens.session import ship_package
 
 #: Sorted orders of the forest, and hashes in the key of each order.
 TREES, DEPTH = 20, 6
-#: Hashes that neighbours share at least, and neighbours taken before each document.
+#: Hashes that neighbours share at least, and neighbours taken before each document; more crowded ones are also searched exactly.
 SHALLOWEST, WIDTH = 2, 4
 
 
-def _sets(column: pa.Array, shingle_words: int) -> Iterator[list[np.ndarray]]:
-    for low, high, data, offsets in hashing.text_blocks(column):
-        words, text = hashing.word_hashes(data, offsets)
-        yield hashing.shingle_sets(words, text, high - low, shingle_words)
-
-
 def _signatures(shingle_words: int):
     family = hashing.hash_family(TREES * DEPTH)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             low = 0
-            for sets in _sets(batch.column("text"), shingle_words):
+            for sets in word_sets(batch.column("text"), shingle_words):
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys: list = [None] * len(sets)
                 if full:
@@ -50,14 +46,12 @@ def _signatures(shingle_words: int):
     return sign
 
 
-def _confirm(shingle_words: int, percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip((s for block in _sets(batch.column("text_a"), shingle_words) for s in block),
-                        (s for block in _sets(batch.column("text_b"), shingle_words) for s in block))
-            keep = pa.array([hashing.jaccard_at_least(a, b, percent) for a, b in pairs], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-    return confirm
+def _members(shingle_words: int):
+    def members(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the shingles of all texts, and the text of each."""
+        sets = [s for block in word_sets(column, shingle_words) for s in block]
+        return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return members
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -73,7 +67,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
       keys.  In every order its nearest neighbours, those with the longest
       common key prefix, become candidates.  How deep that prefix is follows
       from how crowded the region is; there is no fixed depth and no bucket.
-    - Candidates are confirmed on the full sets of the whole texts.
+    - Candidates are confirmed on the full sets of the whole texts: first one
+      for each document, then those between groups that are still apart.
+    - Where more documents stand close together than are compared, as those
+      made from one template do, an exact search adds what is missing.
 
     Null and empty texts have no shingles and are linked with nothing; a
     text shorter than a shingle is one shingle.  Rows that repeat a doc_id
@@ -89,17 +86,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = linked.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").cast("int").alias("size"),
                                          F.any_value("keys").alias("keys"))
     rows = stage(classes.select(F.explode("keys").alias("key"), F.col("first_id").alias("node"), "size"), "forest")
-    pairs = stage(neighbour_pairs(rows, 1 + 4 * SHALLOWEST, WIDTH, percent).where("a < b"), "candidates")
-
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stage(docs.join(named, "doc_id", "left_semi").distinct(), "candidate-texts")
-    side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(shingle_words, percent), "a long, b long")
-
-    groups = connected_components(links)
-    same = linked.groupBy("same").agg(F.min("doc_id").alias("node"))
-    return (signed.select("doc_id", "n_shingles", "same").join(same, "same", "left").join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    pairs = stage(neighbour_pairs(rows, 1 + 4 * SHALLOWEST, WIDTH, percent), "candidates")
+
+    near = pairs.where("a < b")
+    nearest = near.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a"))
+    groups = connected_components(confirmed_links(stage(nearest, "first-pairs"), docs, shingle_words, percent))
+    group = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
+    apart = (near.join(group("a"), "a", "left").join(group("b"), "b", "left")
+             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    groups = merged_groups(groups, confirmed_links(stage(apart, "other-pairs"), docs, shingle_words, percent))
+
+    crowded = stage(pairs.where("a = b").select(F.col("a").alias("node")), "crowded")
+    if not crowded.isEmpty():
+        texts = (texts_of(docs, crowded).withColumnRenamed("doc_id", "node").join(crowded, "node").join(groups, "node", "left")
+                 .withColumn("component", F.coalesce("component", "node")))
+        missing = pairs_between_groups(stage(texts, "crowded-texts"), _members(shingle_words), percent)
+        groups = merged_groups(groups, confirmed_links(stage(missing, "missing-pairs"), docs, shingle_words, percent))
+    return (with_group(signed, groups)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

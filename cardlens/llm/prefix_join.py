@@ -60,9 +60,9 @@ def pairs_between_groups(texts: DataFrame, members: Callable, percent: int) -> D
     many rows have in common comes last and yields no pairs.  Inside a group
     nothing is compared, so a large group of copies costs no more than its rows.
     """
-    found = texts.select("text").mapInArrow(_count(members), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(_count(members), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
-    counts[found["at"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    counts[found.column("at").to_numpy()] = found.column("n").to_numpy()
     rows = stage(texts.select("node", "text", "component").mapInArrow(
         _rarest(members, counts, percent), "member long, node long, component long, size int, rest int"), "rare-members")
     # The smaller set of a similar pair has this much left behind the first common member.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import hashing
+from cardlens.llm.bit_filter import bit_filter, may_hold
 from cardlens.llm.storage import stage
 from cardlens.session import ship_package
 
@@ -109,8 +110,7 @@ def _pick_contexts(wanted: np.ndarray, length: int):
         for batch in batches:
             docs, versions = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
             for low, data, offsets, text, first, counts, key, content in _contexts(batch.column("body"), length):
-                bit = content.view(np.uint64) % np.uint64(FILTER_BITS)
-                hit = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                hit = np.flatnonzero(may_hold(wanted, content))
                 row = text[hit] + low
                 hit = hit[np.lexsort(((first - offsets[text])[hit], versions[row], docs[row], content[hit]))]
                 hit = hit[np.append(True, np.diff(content[hit]) != 0)[:len(hit)]]
@@ -244,11 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     listed = base.mapInArrow(_list_contexts(length), "key long, content long, doc long, version long, start long, end long, is_copy boolean")
     found = stage(listed.repartition("key").sortWithinPartitions("key", "content", *place)
                   .mapInArrow(_compare_neighbours(), "doc long, version long, start long, end long, content long"), "contexts")
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    low = F.col("content").bitwiseAND(FILTER_BITS - 1)
-    bits = (found.where("content is not null").groupBy(F.shiftright(low, 3).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1, cast(content & 7 as int))")).alias("bits")).toPandas())
-    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    wanted = bit_filter(found.where("content is not null").select("content"), FILTER_BITS)
     parts = base.mapInArrow(_pick_contexts(wanted, length),
                             "key long, content long, doc long, version long, start long, part binary")
     repeats = (parts.repartition("key").sortWithinPartitions("key", *place)
