@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-#: Distinct chunks remembered in a process before the memory starts afresh.
+#: Distinct chunks and runs remembered in a process before the memory starts afresh; they take about 100 MB.
 REMEMBERED = 1 << 19
 #: Marks a text's first chunk, which has no space before it.
 _FIRST = "\uffff"
@@ -60,35 +60,47 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.places = _Places()
-        self.runs: dict[str, bytes] = {}
+        self.runs: dict[str, bytes | None] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.bounds = np.zeros(1 << 16, np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.known = 0
 
+    def _forget_rare(self) -> None:
+        """Make room: keep the chunks that were used again, unless they alone take too much of it."""
+        again = self.uses > 1
+        chunks = [chunk for chunk, keep in zip(self.places, again.tolist()) if keep]
+        lengths = np.diff(self.bounds[:self.known + 1])
+        ids = self.ids[:self.bounds[self.known]][np.repeat(again, lengths)]
+        self._forget()
+        if len(chunks) < REMEMBERED // 2:
+            self.places.update(zip(chunks, range(len(chunks))))
+            self.ids, self.bounds = ids, np.append(0, np.cumsum(lengths[again]))
+            self.uses, self.known = np.ones(len(chunks), np.int64), len(chunks)
+
+    def _learn_runs(self, runs: Iterable[str]) -> None:
+        """The ids of runs as 32-bit numbers, or None for a run that may join what follows it."""
+        new = [run for run in dict.fromkeys(runs) if run not in self.runs]
+        # No run has a digit, so that all can be normalized at once and taken apart again.
+        for run, word in zip(new, self.normalize("0".join(new)).split("0")):
+            if word.lstrip(" ").isalpha():
+                # Letters alone are one part, so the costly splitting can be left out.
+                self.runs[run] = array("i", [token.id for token in self.merge(word.translate(self.symbols))]).tobytes()
+            else:
+                self.runs[run] = None if run[-1].isalnum() else self._split_ids(run)
+
     def _ids(self, chunk: str) -> bytes:
-        """The ids of a chunk as 32-bit numbers; bytes, unlike lists, cost the garbage collector nothing.
+        """The ids of a chunk whose runs are known; bytes, unlike lists, cost the garbage collector nothing.
 
         Invented and rare words end in all kinds of punctuation, so runs are remembered too.
         """
         runs = _RUNS.findall(chunk)
-        if sum(map(len, runs)) != len(chunk):
-            return self._split_ids(chunk)
-        found = b""
-        for run in runs:
-            ids = self.runs.get(run)
-            if ids is None:
-                word = self.normalize(run)
-                if word.lstrip(" ").isalpha():
-                    # Letters alone are one part, so the costly splitting can be left out.
-                    ids = array("i", [token.id for token in self.merge(word.translate(self.symbols))]).tobytes()
-                elif run[-1].isalnum():
-                    # Letters that turn into something else may join what follows.
-                    return self._split_ids(chunk)
-                else:
-                    ids = self._split_ids(run)
-                self.runs[run] = ids
-            found += ids
-        return found
+        if len("".join(runs)) == len(chunk):
+            try:
+                return b"".join(map(self.runs.__getitem__, runs))
+            except TypeError:  # a run that may join what follows it
+                pass
+        return self._split_ids(chunk)
 
     def _split_ids(self, text: str) -> bytes:
         parts = self.split(self.normalize(text))
@@ -97,12 +109,13 @@ class TextEncoder:
     def _learn(self) -> None:
         new = self._latest(len(self.places) - self.known)
         chunks = [k[1:] if k.startswith(_FIRST) else " " + k for k in new]
+        self._learn_runs(_RUNS.findall("0".join(chunks)))
         found = [self._ids(c) for c in chunks]
         ends = np.cumsum([len(i) // 4 for i in found]) + self.bounds[self.known]
         while len(self.bounds) < len(self.places) + 1:
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
         while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + 1024, np.int32)])
         self.ids[self.bounds[self.known]:ends[-1]] = np.frombuffer(b"".join(found), np.int32)
         self.bounds[self.known + 1:len(self.places) + 1] = ends
         self.known = len(self.places)
@@ -113,8 +126,8 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each text."""
-        if len(self.places) > REMEMBERED:
-            self._forget()
+        if len(self.places) + len(self.runs) > REMEMBERED:
+            self._forget_rare()
         chunks: list[str] = []
         counts = []
         for text in texts:
@@ -133,6 +146,9 @@ class TextEncoder:
         places = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         if len(self.places) > self.known:
             self._learn()
+        uses = np.bincount(places, minlength=self.known)
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         starts = self.bounds[places]
         lengths = self.bounds[places + 1] - starts
         ends = np.cumsum(lengths)
