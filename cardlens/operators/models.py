@@ -1,8 +1,8 @@
-"""Model fitting, persistence and scoring on MLlib, with boosted-tree internals read from the saved model.
+"""Fitting, persistence and scoring of models.
 
-Boosted trees are fitted with MLlib's ``GBTClassifier``.  Its saved node
-table (split feature, threshold, children, leaf value, row count, gain) is
-read back with Spark, broadcast (its size is bounded by rounds x nodes), and
+The logistic baseline is MLlib's.  Boosted trees (``operators.boosting``) are
+a table of nodes (split feature, threshold, children, leaf value, row count,
+gain).  It is broadcast, since its size is bounded by rounds x leaves, and
 evaluated with numpy inside ``mapInPandas`` to get the margin after every
 round, which gives the validation learning curve, scoring cut at the best
 round, gain importance and tree Shapley values.
@@ -19,20 +19,26 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.session import ship_package
+from cardlens.sources.tables import read_if_written
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosted-tree settings; ``max_rounds`` caps the rounds fitted, ``patience`` the early stop."""
+    """Boosted-tree settings.
+
+    ``leaves`` bounds each tree, and ``depth`` too unless it is 0.  Fitting ends after ``max_rounds``, or after
+    ``patience`` rounds in a row without a better model (0: never before).
+    """
     max_rounds: int = 1000
-    depth: int = 5
+    leaves: int = 31
+    depth: int = 0
     learning_rate: float = 0.05
     row_sampling: float = 0.8
     column_sampling: float = 0.8
@@ -41,34 +47,19 @@ class BoostParams:
     seed: int = 42
 
     def key(self) -> str:
-        return "-".join(str(v) for v in (self.max_rounds, self.depth, self.learning_rate, self.row_sampling,
-                                          self.column_sampling, self.min_rows_per_leaf, self.seed))
+        return "-".join(str(v) for v in (self.max_rounds, self.leaves, self.depth, self.learning_rate, self.row_sampling,
+                                          self.column_sampling, self.min_rows_per_leaf, self.patience, self.seed))
 
 
 CHAMPION = BoostParams()
-CHALLENGER = BoostParams(max_rounds=300, depth=4, min_rows_per_leaf=1, patience=0)
-RANKING = BoostParams(max_rounds=800, min_rows_per_leaf=1)
+CHALLENGER = BoostParams(max_rounds=300, leaves=16, depth=4, min_rows_per_leaf=1, patience=0)
+RANKING = BoostParams(max_rounds=800, leaves=32, depth=5)
 
 
 def with_label(df: DataFrame, label: str = "target") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def fit_boosted(train: DataFrame, features: Sequence[str], params: BoostParams) -> tuple[PipelineModel, float]:
-    """Fit assembler + GBTClassifier for binary log loss; returns the model and the fit seconds."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=params.max_rounds,
-                        maxDepth=params.depth, stepSize=params.learning_rate,
-                        subsamplingRate=params.row_sampling, featureSubsetStrategy=str(params.column_sampling),
-                        minInstancesPerNode=params.min_rows_per_leaf, seed=params.seed, lossType="logistic")
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), gbt])
-    data = with_label(train).select(*features, "label").persist()
-    start = time.time()
-    model = pipe.fit(data)
-    seconds = time.time() - start
-    data.unpersist()
-    return model, seconds
-
-
 def fit_logistic(train: DataFrame, features: Sequence[str], max_iter: int = 500) -> tuple[PipelineModel, float]:
     """L2 logistic regression minimising summed log loss + 0.5 ||w||^2 (intercept free).
 
@@ -131,8 +122,11 @@ def positive_probability(model: PipelineModel, df: DataFrame, out: str = "score"
 def save_model(model: PipelineModel, path: str, features: Sequence[str], meta: dict | None = None) -> None:
     """Save the fitted pipeline with its ordered input columns and any extra metadata."""
     model.write().overwrite().save(os.path.join(path, "model"))
+    save_info(path, {"features": list(features), **(meta or {})})
+
+
+def save_info(path: str, info: dict) -> None:
     spark = SparkSession.getActiveSession()
-    info = {"features": list(features), **(meta or {})}
     spark.createDataFrame([(json.dumps(info),)], "meta string").coalesce(1).write.mode("overwrite").json(
         os.path.join(path, "meta"))
 
@@ -140,17 +134,18 @@ def save_model(model: PipelineModel, path: str, features: Sequence[str], meta: d
 def load_model(path: str) -> tuple[PipelineModel, dict]:
     spark = SparkSession.getActiveSession()
     model = PipelineModel.load(os.path.join(path, "model"))
-    info = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
-    return model, info
+    return model, saved_info(path)
+
 
+def saved_info(path: str) -> dict | None:
+    """What was saved beside the model at ``path``, or None if no model is there.
 
-def model_exists(path: str) -> bool:
-    """True when a model with its metadata was saved at ``path``."""
+    It is written last, so a model with it is complete.
+    """
     spark = SparkSession.getActiveSession()
-    try:
-        return spark.read.json(os.path.join(path, "meta")).first() is not None
-    except Exception:
-        return False
+    if read_if_written(spark, os.path.join(path, "meta", "_SUCCESS"), "text") is None:
+        return None
+    return json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
 
 
 def check_inputs(df: DataFrame, features: Sequence[str]) -> None:
@@ -180,46 +175,28 @@ class Forest:
         return len(self.weights)
 
 
-def gbt_stage_path(path: str, model: PipelineModel) -> str:
-    """Folder of the boosted-tree stage inside a saved pipeline (named by stage index and uid)."""
-    idx = len(model.stages) - 1
-    return os.path.join(path, "model", "stages", f"{idx}_{model.stages[idx].uid}")
-
-
-def read_forest(spark: SparkSession, stage_path: str) -> Forest:
-    """Reads the saved node table of a GBT model; the table has rounds x nodes rows."""
-    nodes = spark.read.parquet(os.path.join(stage_path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.gain",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold")).toPandas()
-    meta = spark.read.parquet(os.path.join(stage_path, "treesMetadata"))
-    tree_id, weight = meta.columns[0], meta.columns[-1]
-    weights = (meta.select(F.col(tree_id).alias("t"), F.col(weight).alias("w")).toPandas()
-               .sort_values("t")["w"].to_numpy(dtype="float64"))
-    t_count = len(weights)
-    n = int(nodes["id"].max()) + 1
-    shape = (t_count, n)
-    feat = np.full(shape, -1, dtype="int64")
-    thr = np.zeros(shape)
-    left = np.full(shape, -1, dtype="int64")
-    right = np.full(shape, -1, dtype="int64")
-    value = np.zeros(shape)
-    cover = np.zeros(shape)
-    gain = np.zeros(shape)
-    t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
-    is_split = nodes["leftChild"].to_numpy() >= 0
-    feat[t, i] = np.where(is_split, nodes["featureIndex"].fillna(-1).to_numpy(), -1)
-    thr[t, i] = nodes["threshold"].fillna(0.0).to_numpy()
-    left[t, i] = nodes["leftChild"].to_numpy()
-    right[t, i] = nodes["rightChild"].to_numpy()
-    value[t, i] = nodes["prediction"].to_numpy()
-    cover[t, i] = nodes["rawCount"].to_numpy()
-    gain[t, i] = np.where(is_split, nodes["gain"].to_numpy(), 0.0)
-    return Forest(feat, thr, left, right, value, cover, gain, weights, n)
+_NODES = ["feature", "threshold", "left", "right", "value", "cover", "gain"]
+
+
+def save_forest(forest: Forest, path: str, features: Sequence[str], meta: dict | None = None) -> None:
+    """Save boosted trees as a table with one row per tree and node, with their ordered input columns and any extra metadata."""
+    spark = SparkSession.getActiveSession()
+    tree, node = (x.ravel() for x in np.indices(forest.feature.shape))
+    rows = pd.DataFrame({"tree": tree, "node": node, **{c: getattr(forest, c).ravel() for c in _NODES}, "weight": forest.weights[tree]})
+    spark.createDataFrame(rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "trees"))
+    save_info(path, {"features": list(features), **(meta or {})})
+
+
+def load_forest(path: str) -> tuple[Forest, dict]:
+    spark = SparkSession.getActiveSession()
+    rows = spark.read.parquet(os.path.join(path, "trees")).toPandas().sort_values(["tree", "node"])
+    nodes = int(rows["node"].max()) + 1
+    columns = [rows[c].to_numpy().reshape(-1, nodes) for c in _NODES]
+    return Forest(*columns, rows["weight"].to_numpy()[::nodes], nodes), saved_info(path)
 
 
 def leaf_values(forest: Forest, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
-    """(rows, T) node prediction reached in every tree; Spark sends x <= threshold left."""
+    """(rows, T) node prediction reached in every tree; x <= threshold goes left."""
     t_count = forest.rounds if rounds is None else rounds
     out = np.empty((x.shape[0], t_count))
     rows = np.arange(x.shape[0])
@@ -239,14 +216,14 @@ def leaf_values(forest: Forest, x: np.ndarray, rounds: int | None = None) -> np.
 
 
 def margins(forest: Forest, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
-    """Weighted tree sum after the first ``rounds`` trees (MLlib's raw margin)."""
+    """Weighted tree sum after the first ``rounds`` trees (half the log-odds)."""
     lv = leaf_values(forest, x, rounds)
     w = forest.weights[:lv.shape[1]]
     return lv @ w
 
 
 def probability(margin: np.ndarray) -> np.ndarray:
-    """MLlib's boosted probability of class 1 for logistic loss."""
+    """Probability of class 1; the margin is half its log-odds."""
     return 1.0 / (1.0 + np.exp(-2.0 * margin))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import evaluation as ev
 from cardlens.operators import models as ml
+from cardlens.operators.boosting import Booster
 from cardlens.plans.common import table
 from cardlens.plans.features import feature_table, standardize
 from cardlens.schema import CHAMPION_MODEL, FEATURES, LABEL
@@ -48,7 +50,6 @@ def next_version(spark: SparkSession, tables_dir: str, model_name: str = CHAMPIO
 @dataclass
 class BoostedFit:
     path: str
-    model: PipelineModel
     forest: ml.Forest
     features: list[str]
     best_round: int
@@ -58,25 +59,24 @@ class BoostedFit:
     version: str
 
 
-def _learning_curve(valid: DataFrame, forest: ml.Forest, features: list[str],
-                    params: ml.BoostParams) -> tuple[pd.DataFrame, int, int]:
-    """Validation AUC by round up to where the patience rule stops, the best round and the last.
+def _fit(train: DataFrame, valid: DataFrame, params: ml.BoostParams) -> tuple[ml.Forest, pd.DataFrame, int, int]:
+    """Boosted trees up to where the patience rule ends fitting, the validation AUC by round, the best round and the last.
 
-    Rounds are evaluated in blocks that double in size, so later rounds than those of the deciding block cost nothing.
-    Without patience every round is kept and there is no curve.
+    The earliest possible end is ``patience`` rounds after the best one known, so just these rounds are added before the
+    next look at the validation rows.  Without patience all rounds are fitted and there is no curve.
     """
-    total = min(forest.rounds, params.max_rounds)
+    booster = Booster(train, FEATURES, params, LABEL)
     curve = pd.DataFrame({"round": pd.Series(dtype="int32"), "valid_auc": pd.Series(dtype="float64")})
     if not params.patience:
-        return curve, total, total
-    low, high = 0, min(total, 2 * params.patience)
-    while True:
-        curve = pd.concat([curve, _round_aucs(valid, forest, features, low, high)], ignore_index=True)
-        aucs = [None if pd.isna(a) else float(a) for a in curve["valid_auc"]]
-        best, last = ml.patience_curve(aucs, params.patience, total)
-        if last < high or last - best >= params.patience or high >= total:
-            return curve[curve["round"] <= last], best, last
-        low, high = high, min(total, 2 * high)
+        booster.add_rounds(params.max_rounds)
+        return booster.forest(), curve, params.max_rounds, params.max_rounds
+    best, done = 1, 0
+    while done < min(params.max_rounds, best + params.patience):
+        low, done = done, min(params.max_rounds, best + params.patience)
+        booster.add_rounds(done - low)
+        curve = pd.concat([curve, _round_aucs(valid, booster.forest(), FEATURES, low, done)], ignore_index=True)
+        best, _ = ml.patience_curve([None if pd.isna(a) else float(a) for a in curve["valid_auc"]], params.patience, params.max_rounds)
+    return booster.forest(), curve, best, done
 
 
 def _round_aucs(valid: DataFrame, forest: ml.Forest, features: list[str], low: int, high: int) -> pd.DataFrame:
@@ -95,36 +95,21 @@ def fit_boosted_job(spark: SparkSession, tables_dir: str, params: ml.BoostParams
                     refit: bool = False) -> BoostedFit:
     """Fit (or reload) boosted trees on train rows and apply the validation patience rule.
 
-    The raw fit is saved before the learning curve is computed, so a job that
-    stops after fitting resumes without fitting again.  ``refit`` trains anew
-    even if the store has a model of the same data and parameters.
+    ``refit`` trains anew even if the store has a model of the same data and parameters.
     """
     key = _fingerprint(spark, tables_dir, params, tag) + (f"-{uuid.uuid4().hex[:8]}" if refit else "")
     path = workspace(spark, "models", tag, key)
-    ft = feature_table(spark, tables_dir).persist()
-    valid = ft.where(F.col("split") == "valid")
-    if ml.model_exists(path):
-        model, info = ml.load_model(path)
-        forest = ml.read_forest(spark, ml.gbt_stage_path(path, model))
-        curve = spark.read.parquet(os.path.join(path, "curve")).toPandas().sort_values("round").reset_index(drop=True)
-        return BoostedFit(path, model, forest, info["features"], info["best_round"], info["last_round"], curve,
-                          info["train_seconds"], info["version"])
-    tmp = os.path.join(path, "fit")
-    if ml.model_exists(tmp):
-        model, info = ml.load_model(tmp)
-        seconds = info["train_seconds"]
-    else:
-        model, seconds = ml.fit_boosted(ft.where(F.col("split") == "train"), FEATURES, params)
-        ml.save_model(model, tmp, FEATURES, {"train_seconds": seconds})
-    forest = ml.read_forest(spark, ml.gbt_stage_path(tmp, model))
-    curve, best, last = _learning_curve(valid, forest, FEATURES, params)
-    version = next_version(spark, tables_dir)
-    ml.save_model(model, path, FEATURES, {"best_round": best, "last_round": last, "train_seconds": seconds,
-                                          "version": version, "params": params.key()})
-    spark.createDataFrame(curve, "round int, valid_auc double").write.mode("overwrite").parquet(os.path.join(path, "curve"))
-    model = PipelineModel.load(os.path.join(path, "model"))
-    forest = ml.read_forest(spark, ml.gbt_stage_path(path, model))
-    return BoostedFit(path, model, forest, FEATURES, best, last, curve, seconds, version)
+    if ml.saved_info(path) is None:
+        rows = feature_table(spark, tables_dir).persist()
+        start = time.time()
+        forest, curve, best, last = _fit(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "valid"), params)
+        rows.unpersist()
+        spark.createDataFrame(curve, "round int, valid_auc double").write.mode("overwrite").parquet(os.path.join(path, "curve"))
+        ml.save_forest(forest, path, FEATURES, {"best_round": best, "last_round": last, "train_seconds": time.time() - start,
+                                                "version": next_version(spark, tables_dir), "params": params.key()})
+    forest, info = ml.load_forest(path)
+    curve = spark.read.parquet(os.path.join(path, "curve")).toPandas().sort_values("round").reset_index(drop=True)
+    return BoostedFit(path, forest, info["features"], info["best_round"], info["last_round"], curve, info["train_seconds"], info["version"])
 
 
 def champion(spark: SparkSession, tables_dir: str, refit: bool = False) -> BoostedFit:
@@ -190,9 +175,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the champion with its input columns, reload it, and compare scores on valid rows."""
     fit = champion(spark, tables_dir)
     target = workspace(spark, "models", "roundtrip", os.path.basename(fit.path))
-    ml.save_model(fit.model, target, fit.features, {"best_round": fit.best_round, "version": fit.version})
-    model, info = ml.load_model(target)
-    forest = ml.read_forest(spark, ml.gbt_stage_path(target, model))
+    ml.save_forest(fit.forest, target, fit.features, {"best_round": fit.best_round, "version": fit.version})
+    forest, info = ml.load_forest(target)
     valid = feature_table(spark, tables_dir).where(F.col("split") == "valid")
     before = score_with(fit, valid, ["customer_id"], "score_before")
     ml.check_inputs(valid, info["features"])
@@ -271,7 +255,7 @@ def challenger_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     lr_model, lr_seconds, z = _logistic(spark, tables_dir)
     ml.save_model(lr_model, os.path.join(root, "logistic_regression"), FEATURES)
     gbt = challenger(spark, tables_dir)
-    ml.save_model(gbt.model, os.path.join(root, "boosted_trees"), FEATURES, {"rounds": gbt.forest.rounds})
+    ml.save_forest(gbt.forest, os.path.join(root, "boosted_trees"), FEATURES, {"rounds": gbt.forest.rounds})
     valid_z = z.where(F.col("split") == "valid")
     lr_scores = ml.positive_probability(lr_model, valid_z.select("customer_id", LABEL, *FEATURES), "propensity_score")
     valid = feature_table(spark, tables_dir).where(F.col("split") == "valid")

@@ -99,9 +99,9 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     return to_timestamps(reader.parquet(path))
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet."""
+def read_if_written(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; a failed read is an error."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
-    return spark.read.parquet(path)
+    return spark.read.format(format).load(path)

@@ -68,13 +68,17 @@ def test_retraining_promotes_again_and_respects_withdrawn_versions(spark, data_r
     assert other_tables.where("version = '5'").isEmpty()
 
 
-def test_learning_curve_stops_with_patience(spark, data_root, monkeypatch):
+def test_fitting_stops_with_patience(spark, data_root):
+    from cardlens.operators.boosting import Booster
     from cardlens.plans.features import feature_table
     from cardlens.schema import FEATURES
     params = ml.BoostParams(max_rounds=16, depth=2, learning_rate=0.5, min_rows_per_leaf=5, patience=2)
     fit = training.fit_boosted_job(spark, f"{data_root}/sf0.001", params, "curve-test")
-    valid = feature_table(spark, f"{data_root}/sf0.001").where(F.col("split") == "valid")
-    whole = training._round_aucs(valid, fit.forest, FEATURES, 0, fit.forest.rounds)
+    ft = feature_table(spark, f"{data_root}/sf0.001")
+    booster = Booster(ft.where("split = 'train'"), FEATURES, params)
+    booster.add_rounds(16)
+    whole = training._round_aucs(ft.where("split = 'valid'"), booster.forest(), FEATURES, 0, 16)
     best, last = ml.patience_curve(whole["valid_auc"].tolist(), 2, 16)
     assert (fit.best_round, fit.last_round) == (best, last)
-    assert fit.curve["valid_auc"].tolist() == whole["valid_auc"].tolist()[:last]
+    # No round is fitted after the one that ends the curve.
+    assert fit.forest.rounds == last and fit.curve["valid_auc"].tolist() == whole["valid_auc"].tolist()[:last]

@@ -1,49 +1,54 @@
-"""Boosted-tree internals against MLlib itself: margins, probabilities, Shapley additivity, persistence."""
+"""Scoring with boosted trees: margins, probabilities, Shapley additivity, persistence; the logistic baseline."""
 
 import os
 import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cardlens.operators import evaluation as ev
 from cardlens.operators import models as ml
+from cardlens.operators.boosting import Booster
 from cardlens.operators.shap import forest_shap
 from cardlens.plans.features import feature_table
 from cardlens.schema import FEATURES
 
-SMALL = ml.BoostParams(max_rounds=6, depth=3, min_rows_per_leaf=5, patience=3)
+SMALL = ml.BoostParams(max_rounds=6, leaves=8, depth=3, min_rows_per_leaf=5, patience=3)
 
 
 @pytest.fixture(scope="module")
 def small_fit(spark, sf001):
     ft = feature_table(spark, sf001).persist()
-    model, _ = ml.fit_boosted(ft.where(F.col("split") == "train"), FEATURES, SMALL)
+    booster = Booster(ft.where(F.col("split") == "train"), FEATURES, SMALL)
+    booster.add_rounds(SMALL.max_rounds)
     path = tempfile.mkdtemp(prefix="model-")
-    ml.save_model(model, path, FEATURES, {"best_round": 4})
-    forest = ml.read_forest(spark, ml.gbt_stage_path(path, model))
-    return ft, model, forest, path
-
-
-def test_numpy_forest_matches_mllib(spark, small_fit):
-    ft, model, forest, _ = small_fit
-    valid = ft.where(F.col("split") == "valid")
-    mllib = model.transform(valid).select(
-        "customer_id", vector_to_array("probability").getItem(1).alias("p"),
-        vector_to_array("rawPrediction").getItem(1).alias("raw")).toPandas().set_index("customer_id")
-    ours = ml.score_rounds(valid, forest, FEATURES, ["customer_id"], forest.rounds, "p").toPandas().set_index(
-        "customer_id")
-    assert np.allclose(ours.loc[mllib.index, "p"].to_numpy(), mllib["p"].to_numpy(), atol=1e-12)
-    x = valid.select(*FEATURES).toPandas().to_numpy(dtype="float64")
-    m = ml.margins(forest, x)
+    ml.save_forest(booster.forest(), path, FEATURES, {"best_round": 4})
+    return ft, booster.forest(), path
+
+
+def _leaf(forest, tree, row):
+    node = 0
+    while forest.feature[tree, node] >= 0:
+        right = row[forest.feature[tree, node]] > forest.threshold[tree, node]
+        node = (forest.right if right else forest.left)[tree, node]
+    return forest.value[tree, node]
+
+
+def test_scores_follow_every_tree_to_its_leaf(spark, small_fit):
+    ft, forest, _ = small_fit
+    rows = ft.where(F.col("split") == "valid").toPandas().set_index("customer_id")
+    x = rows[FEATURES].to_numpy(dtype="float64")
+    raw = np.array([sum(SMALL.learning_rate * _leaf(forest, t, row) for t in range(forest.rounds)) for row in x])
+    scored = ml.score_rounds(ft.where(F.col("split") == "valid"), forest, FEATURES, ["customer_id"], forest.rounds, "p")
+    scored = scored.toPandas().set_index("customer_id").loc[rows.index, "p"]
+    assert np.allclose(scored.to_numpy(), 1 / (1 + np.exp(-2 * raw)), atol=1e-12)
     phi, base = forest_shap(forest, x, forest.rounds)
-    assert np.allclose(phi.sum(axis=1) + base, 2 * m, atol=1e-9)
+    assert np.allclose(phi.sum(axis=1) + base, 2 * raw, atol=1e-9)
 
 
 def test_round_margins_and_auc_by_round(spark, small_fit):
-    ft, _, forest, _ = small_fit
+    ft, forest, _ = small_fit
     valid = ft.where(F.col("split") == "valid")
     rounds = ml.round_margins(valid, forest, FEATURES, ["customer_id", "target"])
     auc = ev.roc_auc(rounds.withColumnRenamed("margin", "propensity_score"), ["round"]).toPandas()
@@ -59,14 +64,13 @@ def test_patience_rule():
 
 
 def test_saved_model_round_trip_and_column_check(spark, small_fit):
-    ft, _, forest, path = small_fit
-    model, info = ml.load_model(path)
-    again = ml.read_forest(spark, ml.gbt_stage_path(path, model))
+    ft, forest, path = small_fit
+    again, info = ml.load_forest(path)
     assert info["features"] == FEATURES and info["best_round"] == 4
-    assert np.array_equal(again.value, forest.value) and np.array_equal(again.weights, forest.weights)
+    assert all(np.array_equal(getattr(again, c), getattr(forest, c)) for c in ("feature", "threshold", "left", "value", "weights"))
     with pytest.raises(ValueError):
         ml.check_inputs(ft.drop("age"), info["features"])
-    assert os.path.exists(os.path.join(path, "model"))
+    assert ml.saved_info(os.path.join(path, "elsewhere")) is None
 
 
 def test_logistic_baseline_beats_chance(spark, sf001):
@@ -82,7 +86,7 @@ def test_logistic_baseline_beats_chance(spark, sf001):
 
 
 def test_round_margin_counts_give_the_same_auc(spark, small_fit):
-    ft, _, forest, _ = small_fit
+    ft, forest, _ = small_fit
     valid = ft.where(F.col("split") == "valid")
     rows = ml.round_margins(valid, forest, FEATURES, ["customer_id", "target"])
     direct = ev.roc_auc(rows.withColumnRenamed("margin", "propensity_score"), ["round"]).toPandas()
