@@ -15,13 +15,15 @@ from cardlens.llm.components import connected_components
 from cardlens.llm.neighbours import neighbour_pairs
 from cardlens.llm.prefix_join import pairs_between_groups
 from cardlens.llm.storage import stage
-from cardlens.llm.word_links import confirmed_links, merged_groups, texts_of, with_group, word_sets
+from cardlens.llm.word_links import confirmed_links, merged_groups, possible_links, set_marks, texts_of, with_group, word_sets
 from cardlens.session import ship_package
 
 #: Sorted orders of the forest, and hashes in the key of each order.
 TREES, DEPTH = 20, 6
 #: Hashes that neighbours share at least, and neighbours taken before each document; more crowded ones are also searched exactly.
 SHALLOWEST, WIDTH = 2, 4
+#: Hashes that more than these neighbours share in a crowded place; of 100,000 pairs at 80% three share fewer in every order.
+CROWDED = 4
 
 
 def _signatures(shingle_words: int):
@@ -41,7 +43,8 @@ def _signatures(shingle_words: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array(keys, pa.list_(pa.binary())),
-                ], ["doc_id", "n_shingles", "same", "keys"])
+                    pa.array([set_marks(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "same", "keys", "marks"])
                 low += len(sets)
     return sign
 
@@ -81,14 +84,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stage(docs.mapInArrow(_signatures(shingle_words),
-                                   "doc_id long, n_shingles long, same binary, keys array<binary>"), "signatures")
+                                   "doc_id long, n_shingles long, same binary, keys array<binary>, marks array<long>"), "signatures")
     linked = signed.where("same is not null and doc_id is not null")
-    classes = linked.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").cast("int").alias("size"),
-                                         F.any_value("keys").alias("keys"))
-    rows = stage(classes.select(F.explode("keys").alias("key"), F.col("first_id").alias("node"), "size"), "forest")
-    pairs = stage(neighbour_pairs(rows, 1 + 4 * SHALLOWEST, WIDTH, percent), "candidates")
+    sets = stage(linked.groupBy("same").agg(F.min("doc_id").alias("node"), F.min("n_shingles").cast("int").alias("size"),
+                                            F.any_value(F.struct("keys", "marks")).alias("set")).select("node", "size", "set.*"), "sets")
+    pairs = stage(neighbour_pairs(sets.select(F.explode("keys").alias("key"), "node", "size"), 1 + 4 * SHALLOWEST, WIDTH, percent, 1 + 4 * CROWDED), "candidates")
 
-    near = pairs.where("a < b")
+    near = stage(possible_links(pairs.where("a < b"), sets, percent), "near-pairs")
     nearest = near.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a"))
     groups = connected_components(confirmed_links(stage(nearest, "first-pairs"), docs, shingle_words, percent))
     group = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
@@ -101,7 +103,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         texts = (texts_of(docs, crowded).withColumnRenamed("doc_id", "node").join(crowded, "node").join(groups, "node", "left")
                  .withColumn("component", F.coalesce("component", "node")))
         missing = pairs_between_groups(stage(texts, "crowded-texts"), _members(shingle_words), percent)
-        groups = merged_groups(groups, confirmed_links(stage(missing, "missing-pairs"), docs, shingle_words, percent))
+        groups = merged_groups(groups, confirmed_links(stage(possible_links(missing, sets, percent), "missing-pairs"), docs, shingle_words, percent))
     return (with_group(signed, groups)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 

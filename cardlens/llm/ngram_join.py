@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.components import connected_components
 from cardlens.llm.storage import stage
-from cardlens.llm.word_links import confirmed_links, merged_groups, with_group, word_sets
+from cardlens.llm.word_links import confirmed_links, merged_groups, possible_links, set_marks, with_group, word_sets
 from cardlens.session import ship_package
 
 #: Counters for how common shingles are, and how many of them share a row.  Shingles may share a counter, since the counts
@@ -62,9 +62,8 @@ def _prefixes(shingle_words: int, percent: int, counts: np.ndarray):
     def describe(shingles: np.ndarray) -> tuple:
         # A shingle's count comes first in its key, so that one sort puts rare ones first.
         keys = np.sort(level[(shingles % _U(COUNTERS)).astype(np.int64)] | (shingles >> _U(25)))
-        odd = np.bincount((shingles >> _U(56)).astype(np.int64), minlength=256) & 1
         n = len(shingles)
-        return (n, hashlib.md5(shingles.tobytes()).digest(), np.packbits(odd.astype(np.uint8)).view(np.int64),
+        return (n, hashlib.md5(shingles.tobytes()).digest(), set_marks(shingles),
                 keys[:n - (percent * n + 99) // 100 + 1].view(np.int64))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +115,6 @@ def _meet(percent: int):
     return meet
 
 
-def _suffix_alike(x: str, y: str, percent: int) -> Column:
-    """Whether the marks of two sets differ in no more bits than alike sets can differ in shingles."""
-    bits = sum((F.bit_count(F.col(f"{x}.marks")[i].bitwiseXOR(F.col(f"{y}.marks")[i])) for i in range(4)), F.lit(0))
-    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
-
-
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` or more; every link counts.
 
@@ -135,7 +128,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
       share one of their first shingles (the prefix), so only sets that meet
       at such a shingle are compared.
     - A pair must also have similar sizes, enough shingles left behind the
-      one where it meets, and in 256 bits that sum up each set no more
+      one where it meets, and in 1,024 bits that sum up each set no more
       differences than its sizes allow (length, positional, suffix filter).
     - First each set is compared with one that it meets often.  All other
       pairs are compared, once each, only if their groups still differ, so
@@ -159,14 +152,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     met = stage(rows.repartitionByRange("shingle", "size", "node").sortWithinPartitions("shingle", "size", "node")
                 .mapInArrow(_meet(percent), "shingle long, size int, node long, at int, earlier long"), "shared-shingles")
 
-    summary = sets.select("node", "size", "marks")
     often = (met.where("earlier is not null").groupBy("node", "earlier").agg(F.count("*").alias("n"))
              .groupBy("node").agg(F.max(F.struct("n", "earlier"))["earlier"].alias("earlier")))
-    tried = (often.join(summary.alias("x"), "node").join(summary.withColumnRenamed("node", "earlier").alias("y"), "earlier")
-             .where(_suffix_alike("x", "y", percent)).select(F.col("earlier").alias("a"), F.col("node").alias("b")))
+    tried = possible_links(often.select(F.col("earlier").alias("a"), F.col("node").alias("b")), sets, percent)
     groups = connected_components(confirmed_links(stage(tried, "first-pairs"), docs, shingle_words, percent))
 
-    placed = stage(met.drop("size", "earlier").join(summary, "node").join(groups, "node", "left")
+    placed = stage(met.drop("earlier").join(groups, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")), "met-groups")
     largest = (placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
                .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")))
@@ -177,9 +168,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     alike = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
              & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-             & ((100 + percent) * rest >= percent * sizes) & _suffix_alike("x", "y", percent))
+             & ((100 + percent) * rest >= percent * sizes))
     others = x.join(y, alike).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    links = confirmed_links(stage(others, "other-pairs"), docs, shingle_words, percent)
+    links = confirmed_links(stage(possible_links(others, sets, percent), "other-pairs"), docs, shingle_words, percent)
     return with_group(signed, merged_groups(groups, links))
 
 

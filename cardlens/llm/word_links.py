@@ -52,6 +52,22 @@ def _confirm(shingle_words: int, percent: int):
     return confirm
 
 
+def set_marks(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits that sum up a set; each shingle flips one of them."""
+    return np.packbits((np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1).astype(np.uint8)).view(np.int64)
+
+
+def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose marks differ in no more bits than the sets of similar documents can differ in shingles.
+
+    ``sets`` has ``node``, ``size`` and ``marks``.  No similar pair is dropped, and most others are, without their texts.
+    """
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("marks").alias(f"marks_{x}"))
+    bits = F.aggregate(F.zip_with("marks_a", "marks_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, more: n + more)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 + percent) * bits <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose whole texts are alike."""
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b"))))
