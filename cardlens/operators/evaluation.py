@@ -91,7 +91,7 @@ def ks_from_cumulative(cum: DataFrame, by: Sequence[str], score: str = SCORE) ->
     best = gaps.groupBy(*by).agg(F.max(F.struct("_gap", score)).alias("_best"))
     found = best.select(*by, F.col("_best._gap").alias("ks"), F.col(f"_best.{score}").alias("ks_score"))
     groups = cum.select(*by).distinct()
-    return groups.join(found, list(by), "left")
+    return join_groups(groups, found, list(by), "left")
 
 
 def ks_statistic(scored: DataFrame, by: Sequence[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
@@ -145,8 +145,7 @@ def lift_from_cumulative(scored: DataFrame, cum: DataFrame, by: Sequence[str], k
     tie_cum = running_totals(tie_rows, by, key, ["_one"])
     tie_pos = tie_cum.where(F.col("cum__one") <= F.col("_need")).groupBy(*by).agg(F.sum("_y").alias("_tie_pos"))
     totals = with_m.select(*by, "tot_rows", "tot_pos", "_m").distinct()
-    out = (totals.join(boundary.select(*by, "_pos_above"), by, "left")
-           .join(tie_pos, by, "left"))
+    out = join_groups(join_groups(totals, boundary.select(*by, "_pos_above"), by, "left"), tie_pos, by, "left")
     top_pos = F.when(F.col("_m") > 0, F.coalesce(F.col("_pos_above"), F.lit(0)) + F.coalesce(F.col("_tie_pos"), F.lit(0))) \
         .otherwise(F.lit(0)).cast("long")
     out = out.withColumn("top_positives", top_pos)
@@ -173,7 +172,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str], k: float = 0.10, score
     auc = auc_from_cumulative(cum, by)
     ks = ks_from_cumulative(cum, by, score)
     lift = lift_from_cumulative(scored, cum, by, k, score, label, key)
-    return auc.join(ks, by, "left").join(lift.select(*by, "lift"), by, "left")
+    return join_groups(join_groups(auc, ks, by, "left"), lift.select(*by, "lift"), by, "left")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], k: float = 0.10, score: str = SCORE,

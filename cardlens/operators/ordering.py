@@ -27,11 +27,11 @@ def _group_cols(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on group keys in which a null key matches a null key, as in ``groupBy``."""
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
     same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
-    return left.join(renamed, same).drop(*[f"_right_{k}" for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
 
 
 # Largest group that one task orders by itself; larger groups are cut into range buckets of this size.
@@ -172,3 +172,27 @@ def positions(df: DataFrame, by: Sequence[str], primary: str, secondary: str, de
     second_desc = descending if secondary_descending is None else secondary_descending
     inner = running_totals(rows, by + [primary], secondary, ["_one"], descending=second_desc, prefix="_in_")
     return inner.withColumn(out, (F.col("_before") + F.col("_in__one")).cast("long")).drop("_before", "_one", "_in__one")
+
+
+def nearest_rows(df: DataFrame, by: Sequence[str], time: str, key: str, found: dict[str, tuple[Column, Column]],
+                 after: bool = False, span: str = "minute") -> DataFrame:
+    """Adds, for each name in ``found``, a value of the nearest earlier row of the group that meets a condition.
+
+    ``found`` maps names to (condition, value); rows are ordered by ``time``, ties by ``key``.  With ``after`` the nearest
+    later row is taken.  Rows are ordered within one ``span`` of time at a time, and what a span hands on is one row, so a
+    group that holds most rows is still spread over many tasks.
+    """
+    df, keys = _group_cols(df, by)
+    rows = df.withColumn(_BUCKET, F.date_trunc(span, time))
+    picked = {name: F.when(condition, F.struct(time, key, value.alias("v"))) for name, (condition, value) in found.items()}
+    inside, across = (Window.partitionBy(*k).orderBy(*o) for k, o in ((keys + [_BUCKET], [time, key]), (keys, [_BUCKET])))
+    if after:
+        pick, edge, span_of = F.first, F.min, lambda w: w.rowsBetween(1, Window.unboundedFollowing)
+    else:
+        pick, edge, span_of = F.last, F.max, lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    edges = rows.groupBy(*keys, _BUCKET).agg(*(edge(p).alias(f"_far_{n}") for n, p in picked.items()))
+    edges = edges.withColumns({f"_far_{n}": pick(f"_far_{n}", ignorenulls=True).over(span_of(across)) for n in picked})
+    near = rows.withColumns({f"_near_{n}": pick(p, ignorenulls=True).over(span_of(inside)) for n, p in picked.items()})
+    out = join_groups(near, edges, keys + [_BUCKET])
+    out = out.withColumns({n: F.coalesce(f"_near_{n}", f"_far_{n}")["v"] for n in picked})
+    return out.drop(_BUCKET, _ALL, *(f"_{side}_{n}" for side in ("near", "far") for n in picked))

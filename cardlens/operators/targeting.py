@@ -56,7 +56,11 @@ def equal_width_histogram(values: DataFrame, by: Sequence[str], value: str, bins
     rng = rng.withColumns({"_lo": F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")),
                            "_hi": F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0"))})
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
-    idx = F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")), F.col("_bins") - 1).cast("long")
+    edge = lambda i: F.col("_lo") + i * F.col("_w")
+    near = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w"))
+    # The division may round to the other side of an edge, so the edges as reported decide.
+    idx = near + F.when(F.col("_v") < edge(near), -1).when(F.col("_v") >= edge(near + 1), 1).otherwise(0)
+    idx = F.least(idx, F.col("_bins") - 1).cast("long")
     counted = v.drop("_bins").join(rng.select(*by, "_lo", "_w", "_bins"), by).groupBy(*by, idx.alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
     grid = rng.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)).alias("bin"))

@@ -90,7 +90,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The ranking window runs over one row per model version, a small table.
     """
-    m = evaluate_models(spark, tables_dir).where(F.col("split") == "valid")
+    m = ev.evaluate(scored_rows(spark, tables_dir).where(F.col("split") == "valid"), G)
     stages = latest_stages(table(spark, tables_dir, "model_stage_events"))
     m = m.join(stages.select("model_name", F.col("version").alias("model_version"), "current_stage"),
                ["model_name", "model_version"], "left")

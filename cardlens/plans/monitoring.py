@@ -18,6 +18,7 @@ from cardlens.schema import BASE_FEATURES, CHAMPION_MODEL
 from cardlens.session import materialize, tables_workspace
 from cardlens.sources import captures as cp
 from cardlens.sources.sinks import overwrite_partitions, write_table
+from cardlens.sources.tables import read_if_written
 
 WINDOW = 500
 RETENTION = 20_000
@@ -347,9 +348,14 @@ def drift_report(spark: SparkSession, tables_dir: str, analysed_at: dt.datetime)
 
 
 def baseline_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing values, mean, deviation and range of each feature of the stored baseline, beside its metadata."""
-    snap = snapshot_baseline(spark, tables_dir)
-    meta = spark.read.parquet(f"{tables_workspace(spark, tables_dir, 'baseline')}/metadata").first()
+    """Missing values, mean, deviation and range of each feature of the stored baseline, beside its metadata.
+
+    Where no baseline is stored yet, one is taken first.
+    """
+    root = tables_workspace(spark, tables_dir, "baseline")
+    stored = read_if_written(spark, f"{root}/metadata")
+    snap = snapshot_baseline(spark, tables_dir) if stored is None else spark.read.parquet(f"{root}/table")
+    meta = spark.read.parquet(f"{root}/metadata").first()
     stats = [F.struct(
         F.lit(name).alias("feature"), F.lit(i).cast("long").alias("position"), F.count_if(missing(name)).alias("missing"),
         *(f(F.when(finite(name), F.col(name).cast("double"))).alias(label)

@@ -12,7 +12,7 @@ import os
 _DIR = os.path.dirname(__file__)
 FRAGMENTS = ["scored_rows", "quantile_buckets", "roc_auc", "ks_statistic", "lift_at_k", "evaluate_models",
              "decile_table", "flag_thresholds", "flag_features", "ratio_columns",
-             "recent_window", "drift_values", "drift_cdf", "baseline_sigma", "top_prospects"]
+             "recent_window", "drift_values", "drift_cdf", "baseline_sigma", "top_prospects", "gender_labels"]
 
 
 def _read(name: str) -> str:

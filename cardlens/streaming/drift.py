@@ -19,7 +19,7 @@ from cardlens.operators import drift as dr
 from cardlens.plans.monitoring import MIN_SAMPLES, baseline
 from cardlens.sources import captures as cp
 from cardlens.streaming.common import latest_per_key, read_batches, run_available, stream_root, table_stream, \
-    write_batch
+    without_redeliveries, write_batch
 
 RESULT_COLUMNS = ["window_start", "drift_detected", "drift_share", "drifted_count", "total_features",
                   "drifted_features", "drift_scores", "baseline_rows", "current_rows"]
@@ -29,7 +29,7 @@ def run(spark: SparkSession, tables_dir: str, source: str | None = None, max_fil
     root = stream_root(spark, "drift", source or tables_dir)
     store, history, gauges = (os.path.join(root, n) for n in ("captures", "history", "gauges"))
     base = baseline(spark, tables_dir).persist()
-    caps = table_stream(spark, source or tables_dir, "prediction_captures", max_files).dropDuplicates(["capture_id"])
+    caps = without_redeliveries(table_stream(spark, source or tables_dir, "prediction_captures", max_files), "capture_id")
     flat = cp.flatten_captures(caps).withColumn("window_start", F.window("event_time", "7 days").start)
 
     def analyse(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,10 @@ Of each capture's deliveries the log keeps the one received first, in
 whatever order they are read.  The log is bounded by retention, so each
 micro-batch rewrites it whole as version ``batch_id`` from the previous
 version and the new captures; replaying a batch rewrites the same version.
+
+When each capture first arrived is kept in a table of its own, 16 bytes for
+each.  So a late redelivery of a capture that has left the log is known as
+one, and doesn't bring it back.
 """
 
 from __future__ import annotations
@@ -21,20 +25,22 @@ from cardlens.streaming.common import read_batches, run_available, stream_root,
 def run(spark: SparkSession, tables_dir: str, source: str | None = None, max_files: int | None = None,
         retention: int = RETENTION) -> str:
     root = stream_root(spark, "capture_ingest", source or tables_dir)
-    log = os.path.join(root, "log")
+    log, arrivals = os.path.join(root, "log"), os.path.join(root, "arrivals")
     caps = table_stream(spark, source or tables_dir, "prediction_captures", max_files)
     flat = cp.flatten_captures(caps)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = read_batches(spark, log)
-        rows = batch
-        if prev is not None:
-            before = prev.where(F.col("batch_id") < batch_id)
-            last = before.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                rows = before.where(F.col("batch_id") == last).drop("batch_id").unionByName(batch)
-        kept = cp.newest(cp.first_deliveries(rows), retention) if retention else rows.limit(0)
-        write_batch(kept, log, batch_id)
+        prev, seen = (None if t is None else t.where(F.col("batch_id") < batch_id) for t in (read_batches(spark, log), read_batches(spark, arrivals)))
+        rows = cp.first_deliveries(batch)
+        if seen is not None:
+            known = seen.groupBy("capture_id").agg(F.min("received_at").alias("_known"))
+            rows = rows.join(known, "capture_id", "left").where(F.col("_known").isNull() | (F.col("received_at") < F.col("_known"))).drop("_known")
+        rows = rows.persist()
+        write_batch(rows.select("capture_id", "received_at"), arrivals, batch_id)
+        last = None if prev is None else prev.agg(F.max("batch_id")).first()[0]
+        both = rows if last is None else prev.where(F.col("batch_id") == last).drop("batch_id").unionByName(rows)
+        write_batch(cp.newest(cp.first_deliveries(both), retention) if retention else rows.limit(0), log, batch_id)
+        rows.unpersist()
 
     run_available(flat.writeStream.foreachBatch(merge), os.path.join(root, "checkpoint"))
     return log

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans import scoring, training
 from cardlens.plans.lifecycle import load_registered, serving_version_now
-from cardlens.streaming.common import read_batches, run_available, stream_root, table_stream, write_batch
+from cardlens.streaming.common import read_batches, run_available, stream_root, table_stream, without_redeliveries, write_batch
 
 
 def run(spark: SparkSession, tables_dir: str, source: str | None = None, max_files: int | None = None) -> str:
     root = stream_root(spark, "score_requests", source or tables_dir)
     out = {n: os.path.join(root, n) for n in ("scored", "rejects", "captures", "served")}
-    requests = table_stream(spark, source or tables_dir, "scoring_requests", max_files).dropDuplicates(["request_id"])
+    requests = without_redeliveries(table_stream(spark, source or tables_dir, "scoring_requests", max_files), "request_id")
     current = {"fit": None, "version": None}
 
     def score(batch: DataFrame, batch_id: int) -> None:

@@ -30,8 +30,10 @@ def test_last_daily_report_equals_the_analysis_of_all_captures(spark, sf001):
 
 
 def test_baseline_summary_matches_pandas(spark, sf001):
+    stored = monitoring.snapshot_baseline(spark, sf001, model_version="3").toPandas()
     rows = monitoring.baseline_feature_summary(spark, sf001).collect()
-    stored = monitoring.snapshot_baseline(spark, sf001).toPandas()
+    # The summary describes the baseline that is stored and takes no new one.
+    assert {r.model_version for r in rows} == {"3"}
     assert len(rows) == 16 and [r.position for r in rows] == list(range(1, 17))
     for r in rows:
         values = stored[r.feature].astype(float)

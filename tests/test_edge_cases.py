@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import erfc
-from cardlens.operators import correlation, drift, ordering, targeting, telemetry
+from cardlens.operators import correlation, drift, evaluation, ordering, targeting, telemetry
 from cardlens.sources import captures
 
 
@@ -70,3 +70,18 @@ def test_quantiles_of_scraped_buckets(spark):
     counts = spark.createDataFrame(rows, "g string, bound double, count double")
     found = {r["g"]: tuple(r)[1:] for r in telemetry.scraped_quantiles(counts, ["g"], {"p50": 0.5, "p70": 0.7, "p99": 0.99}).collect()}
     assert found == {"a": (100.0, 1.0, 3.0, 4.0), "b": (0.0, 0.0, 0.0, 0.0)}
+
+
+def test_histogram_values_lie_within_their_reported_edges(spark):
+    values = spark.range(45).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    bins = targeting.equal_width_histogram(values, ["g"], "v", 20).collect()
+    for b in bins:
+        assert b["count"] == sum(b.lower <= v < b.upper or (b.bin == 19 and v == 44) for v in range(45)), b
+    assert len(bins) == 20 and sum(b["count"] for b in bins) == 45
+
+
+def test_a_null_group_has_all_metrics(spark):
+    rows = [(g, i, i / 50, int(i % 3 == 0 or i > 40)) for g in (None, "a") for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, customer_id long, propensity_score double, target long")
+    first, second = (tuple(r)[1:] for r in evaluation.evaluate(df, ["g"]).collect())
+    assert first == second and None not in first

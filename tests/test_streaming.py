@@ -1,5 +1,6 @@
 """Streams equal their batch results for any batch split, and restarts neither lose nor repeat rows."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -71,6 +72,32 @@ def test_capture_ingest_stream_equals_batch_and_replay_is_idempotent(spark, sf00
     assert_frames_equal(expected, got, ["capture_id"])
 
 
+def test_late_redelivery_brings_no_expired_capture_back(spark):
+    """Made-up captures: the first one leaves a log of two rows and is then delivered again."""
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    schema = ("capture_id bigint, received_at timestamp_ntz, ts_text string, features map<string,double>, prediction double, "
+              "propensity_score double, model_version string")
+    for batch in ([(1, 1), (2, 2)], [(3, 3)], [(1, 4)]):
+        rows = [(i, dt.datetime(2026, 6, day), None, {"age": 40.0}, 0.0, 0.1, "4") for i, day in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(src, "prediction_captures.parquet"))
+        log = spark.read.parquet(ingest.run(spark, src, source=src, max_files=1, retention=2))
+    last = log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0])
+    assert {r.capture_id for r in last.collect()} == {2, 3}
+
+
+def test_old_keys_leave_the_deduplication_state(spark):
+    from cardlens.streaming.common import run_available, without_redeliveries
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    schema = "request_id bigint, received_at timestamp"
+    days = {1: [(1, 1), (2, 1), (1, 2)], 2: [(3, 20)], 3: [(4, 21)], 4: [(4, 22), (5, 22)]}
+    for batch in days.values():
+        spark.createDataFrame([(i, dt.datetime(2026, 6, day)) for i, day in batch], schema).coalesce(1).write.mode("append").parquet(src)
+        stream = without_redeliveries(spark.readStream.schema(schema).parquet(src), "request_id")
+        query = run_available(stream.writeStream.format("parquet").option("path", os.path.join(out, "rows")), os.path.join(out, "state"))
+    assert sorted(r.request_id for r in spark.read.parquet(os.path.join(out, "rows")).collect()) == [1, 2, 3, 4, 5]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
 def test_stream_drift_equals_batch_windows(spark, sf001):
     from cardlens.operators import drift as dr
     from cardlens.plans import monitoring
