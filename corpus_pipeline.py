@@ -34,13 +34,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A fragment has nothing but lines too short to be compared, and less text than was removed.  A text made mostly of
     short lines, such as a poem, therefore stays when its one long line is a repeat.
     """
-    full = F.char_length("text").alias("full_chars")
-    found = deduplicate_lines(docs.select("*", full))
+    # The documents' own columns travel in one, so that none can clash with those of the operator.
+    found = deduplicate_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
     only_short = ~F.col("text").rlike(rf"[^\n]{{{MIN_CHARS}}}")
-    fragment = (F.col("n_removed_lines") > 0) & only_short & (2 * F.char_length(F.trim("text")) < F.col("full_chars"))
+    fragment = (F.col("n_removed_lines") > 0) & only_short & (2 * F.char_length(F.trim("text")) < F.char_length("row.text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.where(~F.coalesce(fragment, F.lit(False))).select(*docs.columns)
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return found.where(~F.coalesce(fragment, F.lit(False))).select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline."""
 
+from cardlens.llm.line_dedup import deduplicate_lines
 from corpus_pipeline import remove_repeated_lines
 
 
@@ -13,3 +14,16 @@ def test_copies_leave_no_fragment_and_short_lines_of_their_own_stay(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in kept.collect()} == {
         1: (text, len(text)), 3: (poem, len(poem)), 4: ("Haanth.", 7), 5: (None, None)}
+
+
+def test_columns_named_like_the_operators_own_stay_as_they_are(spark):
+    line = "a line that is long enough to be compared with others"
+    names = ["dropped", "full_chars", "n_lines", "n_removed_lines", "row", "doc", "version"]
+    others = "a morning walk along the quiet river", "copper candles, sold by weight, in the old market"
+    rows = [(i, f"{line}\n{other}", *range(len(names))) for i, other in enumerate(others)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    found = sorted(remove_repeated_lines(spark, docs, "").collect())
+    assert [tuple(r)[2:] for r in found] == [tuple(range(len(names)))] * 2
+    assert line in found[0].text and line not in found[1].text
+    direct = deduplicate_lines(docs).orderBy("doc_id").collect()
+    assert [(r.dropped, r.row, r.n_lines, r.n_removed_lines) for r in direct] == [(0, 4, 2, 0), (0, 4, 2, 1)]
