@@ -1,10 +1,9 @@
 """Drift tests between a baseline table and current rows, per feature and optional group.
 
-Every test reads one shared table of value counts: for each group (for
-example a time window), feature and distinct finite value, the baseline and
-current row counts.  It is built by an unpivot and a ``groupBy``, so the
-tests cost one pass over each side, and the cumulative distributions that KS
-and Wasserstein need come from the distributed running totals.
+Every test reads one shared table: the distinct finite values of each group
+(for example a time window) and feature, with their places in the sorted
+baseline.  The baseline is read and sorted once and never copied to the
+groups, so more groups cost no more than their own values.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from cardlens.functions import chi2_sf, finite, ks_pvalue, normal_sf2
 from cardlens.functions.columns import missing
-from cardlens.operators.ordering import running_totals
+from cardlens.operators.ordering import nearest_rows, ranges_needed, running_totals
 from cardlens.schema import DRIFT_EXCLUDED
 from cardlens.session import materialize
 
@@ -62,70 +61,102 @@ def unpivot_finite(df: DataFrame, features: Sequence[str], by: Sequence[str] = (
     return long.where(finite("value"))
 
 
-def value_counts(baseline: DataFrame, current: DataFrame, features: Sequence[str],
-                 by: Sequence[str] = ()) -> DataFrame:
-    """(by..., feature, value, nb, nc): counts of each finite value on both sides.
+def ranked_counts(baseline: DataFrame, current: DataFrame, features: Sequence[str],
+                  by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Counts of each finite value with its place in the sorted baseline, and the ranges used to order them.
 
-    The baseline is counted once and matched to every group of the current side.
+    Baseline rows hold ``nb`` (and null groups), rows of the current side hold ``nc``.  ``cum_nb`` and ``cum_sb`` count
+    and sum the baseline values up to this one, ``peer_nb`` counts those equal to it.  The baseline is sorted once, with
+    the values of all groups among its own, however many groups there are.
     """
     by = list(by)
-    cur = unpivot_finite(current, features, by).groupBy(*by, FEATURE, "value").agg(
-        F.count(F.lit(1)).alias("nc"))
-    base = unpivot_finite(baseline, features).groupBy(FEATURE, "value").agg(F.count(F.lit(1)).alias("nb"))
-    if by:
-        groups = current.select(*by).distinct().select(
-            *by, F.explode(F.array(*[F.lit(f) for f in features])).alias(FEATURE))
-        base = base.join(groups, FEATURE)
-    both = base.select(*by, FEATURE, "value", "nb", F.lit(0).cast("long").alias("nc")).unionByName(
-        cur.select(*by, FEATURE, "value", F.lit(0).cast("long").alias("nb"), "nc"))
-    return both.groupBy(*by, FEATURE, "value").agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"))
+    rows = F.count(F.lit(1))
+    none = F.lit(0).cast("long")
+    base = unpivot_finite(baseline, features).groupBy(FEATURE, "value").agg(rows.alias("nb")).withColumn("nc", none)
+    cur = unpivot_finite(current, features, by).groupBy(*by, FEATURE, "value").agg(rows.alias("nc")).withColumn("nb", none)
+    counts = materialize(cur.unionByName(base, allowMissingColumns=True).withColumn("sb", F.col("nb") * F.col("value")))
+    ranges = ranges_needed(counts, [FEATURE])
+    return materialize(running_totals(counts, [FEATURE], "value", ["nb", "sb"], buckets=ranges, peers=True)), ranges
 
 
-def feature_stats(counts: DataFrame, baseline: DataFrame, current: DataFrame, features: Sequence[str],
+def feature_stats(ranked: DataFrame, baseline: DataFrame, current: DataFrame, features: Sequence[str],
                   by: Sequence[str] = ()) -> DataFrame:
-    """Per group and feature: finite counts n_baseline and n_current, distinct values k, largest
-    value, baseline population deviation, and the row counts of both sides (counted as scalars)."""
+    """Per group and feature: finite counts n_baseline and n_current, distinct values k of both sides, the largest
+    value, baseline mean and population deviation, and the row counts of both sides."""
     by = list(by)
-    agg = counts.groupBy(*by, FEATURE).agg(
-        F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"),
-        F.count(F.lit(1)).alias("k"), F.max("value").alias("vmax"))
-    sigma = unpivot_finite(baseline, features).groupBy(FEATURE).agg(F.stddev_pop("value").alias("sigma"))
-    spark = counts.sparkSession
-    names = spark.createDataFrame([(f,) for f in features], f"{FEATURE} string")
+    names = F.explode(F.array(*[F.lit(f) for f in features])).alias(FEATURE)
+    groups = current.groupBy(*by).agg(F.count(F.lit(1)).alias("current_rows")).select(*by, "current_rows", names)
+    spread = [F.struct(F.lit(f).alias(FEATURE), F.stddev_pop(F.when(finite(f), F.col(f).cast("double"))).alias("sigma"))
+              for f in features]
+    whole = baseline.agg(F.count(F.lit(1)).alias("baseline_rows"), F.array(*spread).alias("_s")).select(
+        "baseline_rows", F.inline("_s"))
+    base = ranked.where("nb > 0").groupBy(FEATURE).agg(
+        F.sum("nb").alias("n_baseline"), F.count(F.lit(1)).alias("_kb"), F.max("value").alias("_vb"),
+        (F.sum("sb") / F.sum("nb")).alias("mean"))
+    cur = ranked.where("nc > 0").groupBy(*by, FEATURE).agg(
+        F.sum("nc").alias("n_current"), F.count_if(F.col("peer_nb") == 0).alias("_kc"), F.max("value").alias("_vc"))
     # Every feature of every group appears, also with no finite values.
-    if by:
-        keys = current.select(*by).distinct().select(
-            *by, F.explode(F.array(*[F.lit(f) for f in features])).alias(FEATURE))
-        rows_c = current.groupBy(*by).agg(F.count(F.lit(1)).alias("current_rows"))
-        out = keys.join(rows_c, by, "left")
-    else:
-        out = names.withColumn("current_rows", F.lit(current.count()).cast("long"))
-    out = out.withColumn("baseline_rows", F.lit(baseline.count()).cast("long"))
-    out = out.join(agg, by + [FEATURE], "left").join(sigma, FEATURE, "left")
-    return out.withColumns({"n_baseline": F.coalesce("n_baseline", F.lit(0)).cast("long"),
-                            "n_current": F.coalesce("n_current", F.lit(0)).cast("long"),
-                            "k": F.coalesce("k", F.lit(0)).cast("long")})
-
-
-def ks_and_wasserstein(counts: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Two-sample KS statistic and p-value, and the normalised Wasserstein-1 distance."""
+    out = groups.join(whole, FEATURE).join(base, FEATURE, "left").join(cur, by + [FEATURE], "left")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return out.select(*by, FEATURE, zero("n_baseline").alias("n_baseline"), zero("n_current").alias("n_current"),
+                      (zero("_kb") + zero("_kc")).alias("k"), F.greatest("_vb", "_vc").alias("vmax"), "mean", "sigma",
+                      "baseline_rows", "current_rows")
+
+
+def ks_and_wasserstein(ranked: DataFrame, ranges: int, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Two-sample KS statistic and p-value, and the normalised Wasserstein-1 distance.
+
+    Both follow from the places of a group's own values in the baseline.  Between two neighbouring values of the group
+    its distribution F is level, and the baseline's B only rises, so |B - F| is largest at the ends.  The area between
+    them comes from the integral of B, which is (value * count - sum) / rows; where B crosses F inside the gap, the area
+    is split at the baseline value of F's rank.
+    """
     by = list(by)
     keys = by + [FEATURE]
-    cum = running_totals(counts, keys, "value", ["nb", "nc"], with_next=True)
-    tot = counts.groupBy(*keys).agg(F.sum("nb").alias("_NB"), F.sum("nc").alias("_NC"))
-    cum = cum.join(tot, keys)
-    gap = F.abs(F.try_divide(F.col("cum_nb"), F.col("_NB")) - F.try_divide(F.col("cum_nc"), F.col("_NC")))
-    step = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0))
-    per = cum.where((F.col("_NB") > 0) & (F.col("_NC") > 0)).groupBy(*keys).agg(
-        F.max(gap).alias("statistic"), F.sum(gap * step).alias("_w"))
+    own = running_totals(ranked.where("nc > 0"), keys, "value", ["nc"], buckets=ranges, with_next=True)
+    own = own.join(stats.where("n_baseline > 0").select(*keys, "n_baseline", "n_current", "mean"), keys)
+    n_b, n_c = F.col("n_baseline"), F.col("n_current")
+
+    def area(value, count, total, level):
+        """Integral of B - level up to ``value``, without the part that all such integrals share."""
+        return (value * count - total) / n_b - level * value
+
+    def side(count, passed):
+        """1 where B has reached the group's level, else -1."""
+        return F.when(count >= F.ceil(passed * n_b / n_c), 1).otherwise(-1)
+
+    before, below = F.col("cum_nc") - F.col("nc"), F.col("cum_nb") - F.col("peer_nb")
+    place = F.col("value"), F.col("cum_nb"), F.col("cum_sb")
+    after = side(F.col("cum_nb"), F.col("cum_nc"))
+    end = F.when(F.col("next_value").isNull(), after * F.col("mean")).otherwise(0.0)
+    own = own.select(
+        *keys, n_b, F.lit(1).alias("_own"), (F.ceil(F.col("cum_nc") * n_b / n_c) - 1).alias("_rank"),
+        (F.col("cum_nc") / n_c).alias("_level"), F.when(after < 0, F.col("next_value")).alias("_until"),
+        F.greatest(F.abs(F.col("cum_nb") / n_b - F.col("cum_nc") / n_c), F.abs(below / n_b - before / n_c)).alias("_gap"),
+        (side(below, before) * area(*place, before / n_c) - after * area(*place, F.col("cum_nc") / n_c) - end).alias("_area"))
+    base = ranked.where("nb > 0").select(
+        FEATURE, F.lit(0).alias("_own"), (F.col("cum_nb") - F.col("nb")).alias("_rank"), F.struct(*place).alias("_place"))
+    both = nearest_rows(own.unionByName(base, allowMissingColumns=True), [FEATURE], "_rank", "_own",
+                        {"_cross": (F.col("_own") == 0, F.col("_place"))}, ranges=ranges).where("_own = 1")
+    x = F.col("_cross")
+    split = F.when(x["value"] < F.col("_until"), 2 * area(x["value"], x["cum_nb"], x["cum_sb"], F.col("_level"))).otherwise(0.0)
+    per = both.groupBy(*keys).agg(F.max("_gap").alias("statistic"), F.sum(F.col("_area") - split).alias("_w"))
     out = stats.join(per, keys, "left")
     nb, nc = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
     lam = F.col("statistic") * F.sqrt(F.try_divide(nb * nc, nb + nc))
-    both = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
-    p = F.when(both, ks_pvalue(lam))
-    score = F.when(both, F.col("_w") / F.greatest(F.coalesce(F.col("sigma"), F.lit(0.0)), F.lit(0.001)))
-    return out.select(*keys, F.when(both, F.col("statistic")).alias("statistic"), p.alias("p_value"),
-                      score.alias("wasserstein"), "n_baseline", "n_current", "k", "baseline_rows", "current_rows")
+    score = F.greatest("_w", F.lit(0.0)) / F.greatest(F.coalesce(F.col("sigma"), F.lit(0.0)), F.lit(0.001))
+    return out.select(*keys, "statistic", F.when(F.col("statistic").isNotNull(), ks_pvalue(lam)).alias("p_value"),
+                      F.when(F.col("_w").isNotNull(), score).alias("wasserstein"),
+                      "n_baseline", "n_current", "k", "baseline_rows", "current_rows")
+
+
+def category_counts(ranked: DataFrame, stats: DataFrame, by: Sequence[str] = (), max_categories: int = 5) -> DataFrame:
+    """(by..., feature, value, nb, nc) of the features with at most ``max_categories`` values, so that only these few
+    baseline counts are repeated for every group."""
+    few = stats.where(F.col("k") <= max_categories).select(*by, FEATURE)
+    base = ranked.where("nb > 0").select(FEATURE, "value", "nb", "nc").join(few, FEATURE)
+    both = base.unionByName(ranked.where("nc > 0").select(*by, FEATURE, "value", "nb", "nc").join(few, [*by, FEATURE]))
+    return both.groupBy(*by, FEATURE, "value").agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"))
 
 
 def category_tests(counts: DataFrame, stats: DataFrame, by: Sequence[str] = (), max_categories: int = 5) -> DataFrame:
@@ -171,10 +202,10 @@ def category_tests(counts: DataFrame, stats: DataFrame, by: Sequence[str] = (),
 def all_tests(baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Every test's result per group and feature (category tests null where they do not apply)."""
     by = list(by)
-    counts = materialize(value_counts(baseline, current, features, by))
-    stats = materialize(feature_stats(counts, baseline, current, features, by))
-    kw = ks_and_wasserstein(counts, stats, by)
-    cat = category_tests(counts, stats, by)
+    ranked, ranges = ranked_counts(baseline, current, features, by)
+    stats = materialize(feature_stats(ranked, baseline, current, features, by))
+    kw = ks_and_wasserstein(ranked, ranges, stats, by)
+    cat = category_tests(category_counts(ranked, stats, by), stats, by)
     return kw.join(cat.drop("k"), by + [FEATURE], "left")
 
 

@@ -38,14 +38,30 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ROWS_PER_TASK = 1_000_000
 
 
+def ranges_needed(df: DataFrame, keys: Sequence[str]) -> int:
+    """Ranges of at most about ``ROWS_PER_TASK`` rows that the largest group has to be cut into."""
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-largest // ROWS_PER_TASK))
+
+
+def _range_of(df: DataFrame, keys: Sequence[str], order: str, ranges: int) -> DataFrame:
+    """Adds the number of the range that a row's ``order`` value falls in; equal values share one."""
+    if ranges <= 1:
+        return df.withColumn(_BUCKET, F.lit(0))
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias(_EDGES))
+    return join_groups(df, edges, keys).withColumn(_BUCKET, F.size(F.filter(_EDGES, lambda e: e < F.col(order)))).drop(_EDGES)
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Sequence[str],
                    descending: bool = False, buckets: int | None = None, prefix: str = "cum_",
-                   with_next: bool = False) -> DataFrame:
+                   with_next: bool = False, peers: bool = False) -> DataFrame:
     """Adds ``cum_<m>``: the sum of ``m`` over the rows of the same ``by`` group
     whose ``order`` value comes before or equals this row's.
 
     ``order`` values must be distinct within a group (aggregate ties first) and
-    not null.  With ``with_next`` a ``next_<order>`` column holds the following
+    not null.  With ``peers`` they may repeat: equal values share one total, and
+    ``peer_<m>`` holds the sum over them alone.  With ``with_next`` a ``next_<order>`` column holds the following
     value in that order (null on the last row).
 
     Unless ``buckets`` is given, one count of the largest group decides the
@@ -53,22 +69,20 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
     group; larger ones are cut into ceil(rows / ROWS_PER_TASK) range buckets.
     """
     df, keys = _group_cols(df, by)
-    if buckets is None:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        buckets = max(1, -(-largest // ROWS_PER_TASK))
+    buckets = buckets or ranges_needed(df, keys)
     ordering = F.col(order).desc() if descending else F.col(order).asc()
     if buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(ordering)
-        out = df.withColumns({f"{prefix}{m}": F.sum(m).over(w.rowsBetween(Window.unboundedPreceding, 0))
-                              for m in measures})
+        upto = (w.rangeBetween if peers else w.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumns({f"{prefix}{m}": F.sum(m).over(upto) for m in measures})
+        if peers:
+            out = out.withColumns({f"peer_{m}": F.sum(m).over(w.rangeBetween(0, 0)) for m in measures})
         if with_next:
             out = out.withColumn(f"next_{order}", F.lead(order).over(w))
         return out if by else out.drop(_ALL)
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias(_EDGES))
-    below = F.size(F.filter(F.col(_EDGES), lambda e: e < F.col(order)))
-    bucket = (F.size(F.col(_EDGES)) - below) if descending else below
-    rows = join_groups(df, edges, keys).withColumn(_BUCKET, bucket).drop(_EDGES)
+    rows = _range_of(df, keys, order, buckets)
+    if descending:
+        rows = rows.withColumn(_BUCKET, -F.col(_BUCKET))
 
     first = F.max(order) if descending else F.min(order)
     totals = rows.groupBy(*keys, _BUCKET).agg(
@@ -80,7 +94,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
         F.lead("_first").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_next_first"),
     )
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(ordering)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = (inside.rangeBetween if peers else inside.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
+    if peers:
+        rows = rows.withColumns({f"peer_{m}": F.sum(m).over(inside.rangeBetween(0, 0)) for m in measures})
     out = join_groups(rows, offsets, keys + [_BUCKET]).withColumns(
         {f"{prefix}{m}": F.col(f"_off_{m}") + F.sum(m).over(upto) for m in measures})
     if with_next:
@@ -175,15 +191,16 @@ def positions(df: DataFrame, by: Sequence[str], primary: str, secondary: str, de
 
 
 def nearest_rows(df: DataFrame, by: Sequence[str], time: str, key: str, found: dict[str, tuple[Column, Column]],
-                 after: bool = False, span: str = "minute") -> DataFrame:
+                 after: bool = False, span: str = "minute", ranges: int | None = None) -> DataFrame:
     """Adds, for each name in ``found``, a value of the nearest earlier row of the group that meets a condition.
 
     ``found`` maps names to (condition, value); rows are ordered by ``time``, ties by ``key``.  With ``after`` the nearest
     later row is taken.  Rows are ordered within one ``span`` of time at a time, and what a span hands on is one row, so a
-    group that holds most rows is still spread over many tasks.
+    group that holds most rows is still spread over many tasks.  With ``ranges``, ``time`` may be any ordered column, and
+    that many ranges of its values take the place of the spans.
     """
     df, keys = _group_cols(df, by)
-    rows = df.withColumn(_BUCKET, F.date_trunc(span, time))
+    rows = _range_of(df, keys, time, ranges) if ranges else df.withColumn(_BUCKET, F.date_trunc(span, time))
     picked = {name: F.when(condition, F.struct(time, key, value.alias("v"))) for name, (condition, value) in found.items()}
     inside, across = (Window.partitionBy(*k).orderBy(*o) for k, o in ((keys + [_BUCKET], [time, key]), (keys, [_BUCKET])))
     if after:

@@ -53,3 +53,29 @@ def test_chi_square_and_jensen_shannon_by_hand(spark):
     js = np.sqrt(0.5 * (p * np.log(p / m)).sum() + 0.5 * (q * np.log(q / m)).sum())
     assert abs(r.js_distance - js) < 1e-12
     assert abs(r.chi_p_value - np.exp(-r.chi_statistic / 2)) < 1e-9
+
+
+def _brute_force(base, cur):
+    grid = np.union1d(base, cur)
+    fb, fc = (np.array([(side <= v).mean() for v in grid]) for side in (base, cur))
+    return np.abs(fb - fc).max(), float((np.abs(fb - fc)[:-1] * np.diff(grid)).sum()) / max(base.std(), 0.001)
+
+
+def test_groups_are_compared_with_one_sorted_baseline(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base = np.round(rng.normal(size=300), 1)
+    groups = {"wide": np.round(rng.normal(scale=3, size=80), 1), "narrow": np.round(rng.normal(scale=0.2, size=90), 2),
+              "one value": np.full(5, 0.5), "above": base[:40] + 10, "below": base[:40] - 10, "same": base,
+              "halves": np.array([-50.0, 50.0])}
+    current = pd.concat([pd.DataFrame({"g": g, "x": v}) for g, v in groups.items()] + [pd.DataFrame({"g": ["empty"], "x": [np.nan]})])
+    frames = spark.createDataFrame(pd.DataFrame({"x": base})), spark.createDataFrame(current)
+    whole = {r.g: r for r in dr.all_tests(*frames, ["x"], ["g"]).collect()}
+    monkeypatch.setattr("cardlens.operators.ordering.ROWS_PER_TASK", 40)
+    cut = {r.g: r for r in dr.all_tests(*frames, ["x"], ["g"]).collect()}
+    assert set(whole) == set(cut) == {*groups, "empty"}
+    for found in (whole, cut):
+        assert found["empty"].statistic is None and found["empty"].wasserstein is None
+        for g, values in groups.items():
+            ks, area = _brute_force(base, values)
+            assert abs(found[g].statistic - ks) < 1e-12 and abs(found[g].wasserstein - area) < 1e-9, g
+            assert found[g].k == len(np.union1d(base, values))
