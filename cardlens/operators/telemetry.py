@@ -136,23 +136,18 @@ def asof_stage(events: DataFrame, requests: DataFrame, ts: str = "ts", bucket: s
     Event validity intervals [changed_at, next changed_at) are cut into
     day-sized pieces, so the range join becomes an equi-join on the day plus
     a range filter; nothing is compared pairwise across the whole table.
-    The intervals come from a window over the event log, a registry of
-    releases that stays small.
+    The latest event has no end, so it is compared directly.  The requests are
+    read once, and the intervals come from a window over the event log, a
+    registry of releases that stays small.
     """
-    w = Window.orderBy("changed_at", "event_id")
-    iv = events.select("version", "changed_at", "event_id",
-                       F.lead("changed_at").over(w).alias("_until"))
-    last = requests.agg(F.max(F.unix_micros(ts)).alias("_max")).first()["_max"]
+    latest = events.orderBy(F.col("changed_at").desc(), F.col("event_id").desc()).select(F.unix_micros("changed_at"), "version").first()
+    if latest is None:
+        return requests.withColumn("serving_version", F.lit(None).cast("string"))
+    until = F.lead("changed_at").over(Window.orderBy("changed_at", "event_id"))
+    iv = events.select("version", "changed_at", until.alias("_end")).where("changed_at < _end")
     day = F.expr(f"INTERVAL {bucket}")
-    open_end = F.timestamp_micros(F.lit(last)) + day if last is not None else F.lit(None).cast("timestamp")
-    end_ts = F.coalesce(F.col("_until"), open_end)
-    iv = iv.withColumn("_end", end_ts).where(F.col("changed_at") < F.col("_end"))
-    # A release after the last request serves none of them.
-    iv = iv.where(F.col("changed_at") < open_end)
-    iv = iv.withColumn("_day", F.explode(F.sequence(F.date_trunc("day", "changed_at"), F.date_trunc("day", "_end"),
-                                                     day)))
-    iv = iv.select(F.col("version").alias("serving_version"), "changed_at", "_end", "_day")
+    iv = iv.withColumn("_day", F.explode(F.sequence(F.date_trunc("day", "changed_at"), F.date_trunc("day", "_end"), day)))
     r = requests.withColumn("_day", F.date_trunc("day", ts))
     cond = (r["_day"] == iv["_day"]) & (iv["changed_at"] <= r[ts]) & (r[ts] < iv["_end"])
-    joined = r.join(iv, cond, "left")
-    return joined.select(*[r[c] for c in requests.columns], iv["serving_version"])
+    serving = F.when(r[ts] >= F.timestamp_micros(F.lit(latest[0])), F.lit(latest[1])).otherwise(iv["version"])
+    return r.join(iv, cond, "left").select(*[r[c] for c in requests.columns], serving.alias("serving_version"))
