@@ -44,13 +44,13 @@ def ranges_needed(df: DataFrame, keys: Sequence[str]) -> int:
     return max(1, -(-largest // ROWS_PER_TASK))
 
 
-def _range_of(df: DataFrame, keys: Sequence[str], order: str, ranges: int) -> DataFrame:
+def split_ranges(df: DataFrame, keys: Sequence[str], order: str, ranges: int, name: str = _BUCKET) -> DataFrame:
     """Adds the number of the range that a row's ``order`` value falls in; equal values share one."""
     if ranges <= 1:
-        return df.withColumn(_BUCKET, F.lit(0))
+        return df.withColumn(name, F.lit(0))
     probs = [i / ranges for i in range(1, ranges)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias(_EDGES))
-    return join_groups(df, edges, keys).withColumn(_BUCKET, F.size(F.filter(_EDGES, lambda e: e < F.col(order)))).drop(_EDGES)
+    return join_groups(df, edges, keys).withColumn(name, F.size(F.filter(_EDGES, lambda e: e < F.col(order)))).drop(_EDGES)
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Sequence[str],
@@ -80,7 +80,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, measures: Seque
         if with_next:
             out = out.withColumn(f"next_{order}", F.lead(order).over(w))
         return out if by else out.drop(_ALL)
-    rows = _range_of(df, keys, order, buckets)
+    rows = split_ranges(df, keys, order, buckets)
     if descending:
         rows = rows.withColumn(_BUCKET, -F.col(_BUCKET))
 
@@ -200,7 +200,7 @@ def nearest_rows(df: DataFrame, by: Sequence[str], time: str, key: str, found: d
     that many ranges of its values take the place of the spans.
     """
     df, keys = _group_cols(df, by)
-    rows = _range_of(df, keys, time, ranges) if ranges else df.withColumn(_BUCKET, F.date_trunc(span, time))
+    rows = split_ranges(df, keys, time, ranges) if ranges else df.withColumn(_BUCKET, F.date_trunc(span, time))
     picked = {name: F.when(condition, F.struct(time, key, value.alias("v"))) for name, (condition, value) in found.items()}
     inside, across = (Window.partitionBy(*k).orderBy(*o) for k, o in ((keys + [_BUCKET], [time, key]), (keys, [_BUCKET])))
     if after:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.operators import evaluation as ev
+from cardlens.operators.calibration import STEP, calibration_steps, check_steps
 from cardlens.plans.common import scored_rows, table
 from cardlens.schema import BASELINE_MODEL, CHAMPION_MODEL, SCORE_GROUP
+from cardlens.session import materialize
 
 G = SCORE_GROUP
 
@@ -138,3 +140,12 @@ def promotion_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = pairs.join(wide, pair, "left").na.fill(0, ["common_rows"])
     promote = F.coalesce(F.col("candidate_auc") >= F.col("incumbent_auc"), F.lit(False))
     return wide.select(*pair, "common_rows", "incumbent_auc", "candidate_auc", promote.alias("promote"))
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model version's scores as card-opening rates, fitted on the valid split and checked on the test split."""
+    version = ["model_name", "model_version"]
+    rows = scored_rows(spark, tables_dir).where(~F.isnan("propensity_score"))
+    valid, test = (rows.where(F.col("split") == split) for split in ("valid", "test"))
+    steps = materialize(calibration_steps(valid, version, "propensity_score", "target"))
+    return check_steps(steps, test, version, "propensity_score", "target").select(*version, "step", *STEP, "calibrated", "test_rows", "test_positives", "test_rate")

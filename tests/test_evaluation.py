@@ -43,6 +43,7 @@ JOBS = {name: getattr(mod, name) for mod in (pe, tg, tl, fe, sv, mo, qu) for nam
     ("drift_ks", ["feature"]), ("drift_wasserstein", ["feature"]), ("drift_jensen_shannon", ["feature"]),
     ("compare_distributions", ["feature", "bin"]),
     ("feature_histogram", ["model_name", "model_version", "column", "bin"]),
+    ("attach_model_version", ["request_id"]),
 ])
 def test_matches_expected_sql(spark, duck, sf001, name, keys):
     expected = duck.execute(load(name)).df()
