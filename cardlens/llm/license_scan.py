@@ -28,8 +28,28 @@ NOTICES = {
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0": ["Dedicated to the public domain under CC0 1.0", "To the extent possible under law, the author has waived all copyright"],
+    "ISC": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose"],
+    "EPL": ["Licensed under the Eclipse Public License, version 2.0",
+            "made available under the terms of the Eclipse Public License v. 2.0"],
+    "Unlicense": ["Released under the Unlicense", "This is free and unencumbered software released into the public domain"],
 }
-FAMILIES = list(NOTICES)
+#: Usual headings and SPDX identifiers of the same families.
+HEADINGS = {
+    "Apache": "Apache License", "MIT": "MIT License", "BSD": "BSD 3-Clause License", "GPL": "GNU General Public License",
+    "LGPL": "GNU Lesser General Public License", "MPL": "Mozilla Public License", "ISC": "ISC License", "EPL": "Eclipse Public License",
+}
+IDENTIFIERS = {
+    "Apache": "Apache-2.0", "MIT": "MIT", "BSD": "BSD-3-Clause", "GPL": "GPL-3.0-or-later", "LGPL": "LGPL-2.1-or-later",
+    "MPL": "MPL-2.0", "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA-4.0", "CC-BY-NC": "CC-BY-NC-4.0", "CC0": "CC0-1.0", "ISC": "ISC",
+    "EPL": "EPL-2.0", "Unlicense": "Unlicense",
+}
+#: Notices of licences outside these families; ``*`` stands for the licence's name.
+UNKNOWN = "unknown"
+UNNAMED = ["Licensed under the * License", "Released under the terms of the * License", "Distributed under the * License",
+           "SPDX-License-Identifier: *"]
+WORDINGS = {name: [*notices, *([HEADINGS[name]] if name in HEADINGS else []), f"SPDX-License-Identifier: {IDENTIFIERS[name]}"]
+            for name, notices in NOTICES.items()} | {UNKNOWN: UNNAMED}
+FAMILIES = list(WORDINGS)
 _ROWS = 1 << 16
 
 
@@ -71,17 +91,21 @@ class LicenseClassifier:
 
     def __init__(self, weights: np.ndarray, bias: np.ndarray, heat: float):
         self.weights, self.bias, self.heat = weights.astype(np.float32), bias, heat
-        self.templates = [np.unique(np.concatenate([g for *_, g in _ngrams(pa.array([n]))])) for ns in NOTICES.values() for n in ns]
-        self.family = np.array([i for i, ns in enumerate(NOTICES.values()) for _ in ns])
+        self.templates = [np.unique(np.concatenate([g for *_, g in _ngrams(pa.array([n.replace("*", "\n")]))])) for ns in WORDINGS.values() for n in ns]
+        self.family = np.array([i for i, ns in enumerate(WORDINGS.values()) for _ in ns])
 
     def probabilities(self, rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         counts = np.diff(np.append(firsts, len(rows)))[:, None]
         return _softmax((np.add.reduceat(self.weights[rows], firsts, axis=0) / np.sqrt(counts) + self.bias) / self.heat)
 
     def confirmed(self, family: int, grams: np.ndarray, share: float) -> bool:
-        """Whether the paragraph has most of the n-grams of one of the family's notices, and more than of any other's."""
+        """Whether the paragraph has most of the n-grams of one of the family's notices, and more than of any other's.
+
+        Notices of unknown licences say little besides the name, so all of their n-grams must be there.
+        """
         found = np.array([np.isin(t, grams).mean() for t in self.templates])
-        return bool(found[self.family == family].max() >= max(share, found.max()))
+        known = self.family != len(FAMILIES) - 1
+        return bool(found[self.family == family].max() >= (max(share, found[known].max()) if family < len(FAMILIES) - 1 else 1))
 
     def scan(self, column: pa.Array, share: float = 0.6) -> Iterator[list[tuple[str, float]]]:
         """The confirmed notices of each text: family and probability."""
@@ -92,8 +116,11 @@ class LicenseClassifier:
                 ends = np.append(firsts[1:], len(rows))
                 best = chance[:, :-1].argmax(axis=1)
                 for i in np.flatnonzero(chance.max(axis=1) == chance[np.arange(len(best)), best]):
-                    if chance[i, best[i]] >= 0.5 and self.confirmed(best[i], grams[firsts[i]:ends[i]], share):
+                    own = grams[firsts[i]:ends[i]]
+                    if chance[i, best[i]] >= 0.5 and self.confirmed(best[i], own, share):
                         found[owner[i]].append((FAMILIES[best[i]], float(chance[i, best[i]])))
+                    elif self.confirmed(len(FAMILIES) - 1, own, share):
+                        found[owner[i]].append((UNKNOWN, float(1 - chance[i, -1])))
             yield from found
 
 
@@ -105,14 +132,17 @@ def train_license_classifier(plain: list[str], variants: int = 60, steps: int =
     rng = np.random.default_rng(seed)
     other = [w for p in plain for w in p.split()[:50]] or ["text"]
     texts, labels = [], []
-    for k, notices in enumerate(NOTICES.values()):
+    for k, notices in enumerate(WORDINGS.values()):
         for notice in notices:
-            words = notice.split()
             for _ in range(variants):
+                words = notice.replace("*", " ".join(rng.choice(other, rng.integers(1, 4)))).split()
                 kept = [w for w in words if rng.random() > 0.06]
                 around = [str(w) for w in rng.choice(other, rng.integers(0, 8))]
-                texts += [" ".join(around[:4] + kept + around[4:]), " ".join(rng.permutation(words))]
-                labels += [k, len(FAMILIES)]
+                texts.append(" ".join(around[:4] + kept + around[4:]))
+                labels.append(k)
+                if notice in NOTICES.get(FAMILIES[k], ()):  # shorter wordings stay much the same when shuffled
+                    texts.append(" ".join(rng.permutation(words)))
+                    labels.append(len(FAMILIES))
     texts += plain
     labels += [len(FAMILIES)] * len(plain)
     blocks = [(f, r) for _, _, f, r, _ in _ngrams(pa.array([t.replace("\n", " ") + " ." if t.strip() else "x" for t in texts]))]
@@ -152,9 +182,11 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
 
     Each line is a paragraph.  The classifier names its family or none, and a
     notice counts only if the paragraph also has most of the word n-grams of
-    one of that family's usual wordings.  ``confidence`` is the lowest
+    one of that family's usual wordings.  Notices of licences outside the
+    families count as 'unknown'.  ``confidence`` is the lowest
     probability among the notices, null without any.  Null and empty texts
-    have none.  Repeated rows give the same result.
+    have none, very long ones are read whole, and an empty table gives an empty
+    result.  Repeated rows give the same result.
     """
     ship_package(docs.sparkSession)
 

@@ -15,6 +15,13 @@ def test_notices_are_found_and_other_text_is_not(spark, odd_docs, odd_rows, no_d
         103: ("Licensed under CC BY-NC 4.0.\n\nThis work is licensed under the GNU General Public License, version 3.", ["CC-BY-NC", "GPL"]),
         104: ("Licensed under CC BY-SA 4.0", ["CC-BY-SA"]),
         105: ("The driver must carry a licence under the general rules of public roads.", []),
+        107: ("SPDX-License-Identifier: Apache-2.0", ["Apache"]),
+        108: ("MIT License\n\n" + text, ["MIT"]),
+        109: ("Permission to use, copy, modify, and/or distribute this software for any purpose is granted.", ["ISC"]),
+        110: ("This program is made available under the terms of the Eclipse Public License v. 2.0", ["EPL"]),
+        111: ("Licensed under the Winterberg Artistic License.", ["unknown"]),
+        112: ("SPDX-License-Identifier: OFL-1.1", ["unknown"]),
+        113: ("Guides licensed under the mountain rules may lead groups.", []),
         106: ("A general license to the public under this version", []),
     }
     docs = odd_docs.union(spark.createDataFrame([(i, t, None, None, None, None, None) for i, (t, _) in cases.items()], odd_docs.schema))
