@@ -134,7 +134,8 @@ def train_license_classifier(plain: list[str], variants: int = 60, steps: int =
     texts, labels = [], []
     for k, notices in enumerate(WORDINGS.values()):
         for notice in notices:
-            for _ in range(variants):
+            whole = k == len(FAMILIES) - 1 or notice in NOTICES[FAMILIES[k]]
+            for _ in range(variants if whole else variants // 4):  # headings and identifiers vary little
                 words = notice.replace("*", " ".join(rng.choice(other, rng.integers(1, 4)))).split()
                 kept = [w for w in words if rng.random() > 0.06]
                 around = [str(w) for w in rng.choice(other, rng.integers(0, 8))]
@@ -152,15 +153,15 @@ def train_license_classifier(plain: list[str], variants: int = 60, steps: int =
     counts = np.diff(np.append(firsts, len(rows)))
     label = np.array(labels)[:len(firsts)]
     used, place = np.unique(rows, return_inverse=True)
-    example, value = np.repeat(np.arange(len(firsts)), counts), np.repeat(1 / np.sqrt(counts), counts)[:, None]
+    example, value = np.repeat(np.arange(len(firsts)), counts), np.repeat(1 / np.sqrt(counts), counts).astype(np.float32)[:, None]
     order = np.argsort(place, kind="stable")
     edges = np.searchsorted(place[order], np.arange(len(used)))
     held = rng.random(len(firsts)) < 0.25
-    weights, bias = np.zeros((len(used), len(FAMILIES) + 1)), np.zeros(len(FAMILIES) + 1)
-    target = np.eye(len(FAMILIES) + 1)[label]
+    weights, bias = np.zeros((len(used), len(FAMILIES) + 1), np.float32), np.zeros(len(FAMILIES) + 1, np.float32)
+    target = np.eye(len(FAMILIES) + 1, dtype=np.float32)[label]
     logits = lambda: np.add.reduceat(weights[place] * value, firsts, axis=0) + bias
     for _ in range(steps):
-        error = (_softmax(logits()) - target) * ~held[:, None] / (~held).sum()
+        error = (_softmax(logits()) - target) * ~held[:, None] / np.float32((~held).sum())
         weights -= 40 * (np.add.reduceat((error[example] * value)[order], edges, axis=0) + 1e-6 * weights)
         bias -= 5 * error.sum(axis=0)
     found = logits()[held]
