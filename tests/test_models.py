@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,19 @@ def test_round_margin_counts_give_the_same_auc(spark, small_fit):
     combined = ev.auc_from_cumulative(ev.descending_cumulative(counts, ["round"]), ["round"]).toPandas()
     m = direct.merge(combined, on="round")
     assert len(m) == forest.rounds and np.allclose(m["auc_x"], m["auc_y"], atol=1e-12)
+
+
+def test_auc_of_each_round_equals_all_pairs_however_margins_are_cut(spark):
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame({"a": rng.integers(0, 9, 400).astype(float), "b": rng.normal(size=400), "target": rng.integers(0, 2, 400)})
+    feature, threshold = np.array([[0, -1, -1], [1, -1, -1], [0, -1, -1]]), np.array([[3.0, 0, 0], [0.2, 0, 0], [6.0, 0, 0]])
+    child = lambda n: np.array([[n, -1, -1]] * 3)
+    forest = ml.Forest(feature, threshold, child(1), child(2), rng.normal(size=(3, 3)), np.ones((3, 3)), np.zeros((3, 3)), np.ones(3), 3)
+    table = spark.createDataFrame(rows).repartition(3)
+    for per_range in (1_000_000, 90):
+        found = ml.round_aucs(table, forest, ["a", "b"], low=1, rows_per_range=per_range)
+        assert found["round"].tolist() == [2, 3]
+        for after, auc in zip(found["round"], found["valid_auc"]):
+            m, y = np.cumsum(ml.leaf_values(forest, rows[["a", "b"]].to_numpy()), axis=1)[:, after - 1], rows["target"].to_numpy()
+            above = m[y == 1][:, None] - m[y == 0]
+            assert auc == ((above > 0).sum() + (above == 0).sum() / 2) / above.size
