@@ -16,10 +16,15 @@ from helpers import assert_frames_equal
 
 
 def _split_copy(spark, src_dir, name, order_col, parts, dest):
-    """Copy a table as ``parts`` files in ``order_col`` order, one per micro-batch."""
+    """Copy a table as ``parts`` files in ``order_col`` order, one per micro-batch.
+
+    Streams read files by age, and tasks may finish in any order, so the files get rising times.
+    """
     out = os.path.join(dest, f"{name}.parquet")
     df = spark.read.parquet(os.path.join(src_dir, f"{name}.parquet"))
     df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col).write.parquet(out)
+    for i, file in enumerate(_files(out)):
+        os.utime(os.path.join(out, file), (1_700_000_000 + i, 1_700_000_000 + i))
     return out
 
 
