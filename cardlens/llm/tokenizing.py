@@ -110,7 +110,8 @@ class TextEncoder:
         new = self._latest(len(self.places) - self.known)
         chunks = [k[1:] if k.startswith(_FIRST) else " " + k for k in new]
         self._learn_runs(_RUNS.findall("0".join(chunks)))
-        found = [self._ids(c) for c in chunks]
+        # Most chunks are a single run, whose ids are known by now.
+        found = [self.runs.get(c) or self._ids(c) for c in chunks]
         ends = np.cumsum([len(i) // 4 for i in found]) + self.bounds[self.known]
         while len(self.bounds) < len(self.places) + 1:
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])

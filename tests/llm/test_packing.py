@@ -27,6 +27,14 @@ def test_encoder_equals_the_tokenizer(odd_rows, name):
         assert [p.tolist() for p in parts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_single_runs_are_looked_up(monkeypatch):
+    apart = []
+    whole = TextEncoder._ids
+    monkeypatch.setattr(TextEncoder, "_ids", lambda self, chunk: apart.append(chunk) or whole(self, chunk))
+    TextEncoder(read_tokenizer(os.path.join(FOLDER, "byte_bpe_50k.json"))).encode(["plain words, then 12 more"])
+    assert apart == [" words,", " 12"]
+
+
 def test_every_token_is_in_one_piece(odd_docs, odd_rows):
     from tokenizers import Tokenizer
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
